@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.operators import dashboard, reports
+from cartlake.operators import dashboard, profiles, quality, rates, reports, sequences
 from cartlake.sources.tables import BasketTables, read_tables
 
 
@@ -88,3 +88,168 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
     return dashboard.dashboard_summary(t.orders, t.lines, _r2(t))
+
+
+# -- profiles ---------------------------------------------------------------------
+def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return profiles.order_summary(t.lines, t.products, t.departments)
+
+
+def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return profiles.user_profile(t.lines, t.orders)
+
+
+def product_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return profiles.product_profile(t.lines, t.orders)
+
+
+def department_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return profiles.category_reorder_rate(t.lines, t.products, t.departments, "department_id",
+                                          "department")
+
+
+def aisle_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return profiles.category_reorder_rate(t.lines, t.products, t.aisles, "aisle_id", "aisle")
+
+
+def top_products_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return profiles.top_products_by_department(t.lines, t.products, t.departments)
+
+
+def user_favorite_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return profiles.user_favorite_products(t.lines, t.orders)
+
+
+def user_department_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return profiles.user_department_mix(t.lines, t.orders, t.products, t.departments)
+
+
+def department_orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return profiles.department_orders_by_hour(t.lines, t.orders, t.products, t.departments)
+
+
+def reorder_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return profiles.reorder_interval(t.lines, t.orders)
+
+
+def product_user_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return profiles.product_user_reach(t.lines, t.orders)
+
+
+# -- rates and histograms -----------------------------------------------------------
+def reorder_rate_by_dow_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return rates.reorder_rate_by_order_attr(t.lines, t.orders, "order_dow", "order_hour_of_day")
+
+
+def reorder_rate_by_order_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return rates.reorder_rate_by_order_attr(t.lines, t.orders, "order_number")
+
+
+def reorder_rate_by_days_since_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return rates.reorder_rate_by_order_attr(t.lines, t.orders, "days_since_prior_order")
+
+
+def reorder_rate_by_cart_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rates.reorder_rate_by_cart_position(read_tables(spark, data_dir).lines)
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rates.basket_size_distribution(read_tables(spark, data_dir).lines)
+
+
+def days_since_prior_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rates.days_since_prior_distribution(read_tables(spark, data_dir).orders)
+
+
+def orders_per_user_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rates.orders_per_user_distribution(read_tables(spark, data_dir).orders)
+
+
+def first_in_cart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rates.first_in_cart_rate(read_tables(spark, data_dir).lines)
+
+
+# -- ordered analyses -----------------------------------------------------------------
+def first_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.first_last_order(read_tables(spark, data_dir).orders)
+
+
+def cart_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.cart_sequence(read_tables(spark, data_dir).lines)
+
+
+def cart_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.cart_transitions(read_tables(spark, data_dir).lines)
+
+
+def user_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.user_order_timeline(read_tables(spark, data_dir).orders)
+
+
+def basket_similarity_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return sequences.basket_similarity_next_order(t.lines, t.orders)
+
+
+# -- data quality ---------------------------------------------------------------------
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classified lines, written as a clean table and a quarantine table."""
+    from cartlake.plans.quality import split_lines
+    from cartlake.plans.warehouse import scratch_warehouse
+    t = read_tables(spark, data_dir)
+    return split_lines(scratch_warehouse(spark), t.order_products_prior, t.order_products_train,
+                       t.orders, t.products)
+
+
+def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedupe_lines(read_tables(spark, data_dir).lines)
+
+
+def orphan_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return quality.orphan_lines_report(t.order_products_prior, t.order_products_train, t.orders,
+                                       t.products)
+
+
+def repeated_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_order_products(read_tables(spark, data_dir).lines)
+
+
+def product_dimension_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return quality.product_dimension_issues(t.products, t.aisles, t.departments)
+
+
+def shared_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.shared_product_names(read_tables(spark, data_dir).products)
+
+
+def normalize_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.normalize_product_names(read_tables(spark, data_dir).products)
+
+
+def order_history_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.order_history_issues(read_tables(spark, data_dir).orders)
+
+
+def repeated_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_order_ids(read_tables(spark, data_dir).orders)
+
+
+def cross_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return quality.cross_file_lines(t.order_products_prior, t.order_products_train)
