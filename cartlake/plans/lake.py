@@ -1,20 +1,154 @@
-"""Landing: raw exports into the lake, and the lake into the warehouse."""
+"""Landing and loading: archive to lake, lake to warehouse, and the full chain.
+
+* ``land_raw`` reads the six named members of the source archive on the
+  executors and overwrites ``<lake>/raw/<stem>`` with each, as Parquet with
+  the declared column types.
+* ``load_warehouse`` replaces the three dimensions, exposes the raw orders
+  and both line files as staging views over the lake files, and refills the
+  two facts (required columns checked first, range partitions, sorted files).
+* ``refresh_all`` runs landing, loading and the reports in order, retrying
+  each stage once and stopping at the first stage that fails twice.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cartlake.plans.reports import build_reports, table_counts
 from cartlake.plans.warehouse import Warehouse
+from cartlake.schemas import EXPORTS, ORDER_LINES, ORDERS
+from cartlake.sources.archive import read_archive_table
 from cartlake.sources.tables import BasketTables
 
+STEMS = list(EXPORTS)
+
+
+def nullable(schema: T.StructType) -> T.StructType:
+    """The schema with every column nullable, as raw files are read."""
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema])
+
+
+def raw_path(lake: str, stem: str) -> str:
+    return f"{lake.rstrip('/')}/raw/{stem}"
+
+
+def land_raw(spark: SparkSession, archive: str, lake: str) -> DataFrame:
+    """Publish each of the six exports of ``archive`` as ``<lake>/raw/<stem>``.
+
+    Returns one row per stem with the rows written.
+    """
+    for stem in STEMS:
+        _, schema = EXPORTS[stem]
+        rows = read_archive_table(spark, archive, stem, nullable(schema))
+        rows.write.mode("overwrite").parquet(raw_path(lake, stem))
+    return _lake_counts(spark, lake)
+
+
+def _lake_counts(spark: SparkSession, lake: str) -> DataFrame:
+    frames = [spark.read.parquet(raw_path(lake, stem))
+              .agg(F.lit(stem).alias("table_name"), F.count("*").alias("row_count"))
+              for stem in STEMS]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+WAREHOUSE_TABLES = ["dim_aisle", "dim_department", "dim_product", "fact_order",
+                    "fact_order_product"]
+
+
+def load_dimensions(wh: Warehouse, aisles: DataFrame, departments: DataFrame,
+                    products: DataFrame) -> DataFrame:
+    """Replace the three dimensions whole with the source rows, unchanged."""
+    wh.replace("dim_aisle", aisles)
+    wh.replace("dim_department", departments)
+    wh.replace("dim_product", products)
+    return table_counts(wh, ["dim_aisle", "dim_department", "dim_product"])
+
+
+def load_fact_order(wh: Warehouse, orders: DataFrame) -> DataFrame:
+    wh.load_fact("fact_order", orders)
+    return table_counts(wh, ["fact_order"])
+
+
+def load_fact_order_product(wh: Warehouse, staging_lines: DataFrame) -> DataFrame:
+    wh.load_fact("fact_order_product", staging_lines)
+    return table_counts(wh, ["fact_order_product"])
+
+
+def lake_sources(lake: str) -> dict[str, str]:
+    """Export stem -> path of its landed raw table."""
+    return {stem: raw_path(lake, stem) for stem in STEMS}
+
+
+def table_sources(data_dir: str) -> dict[str, str]:
+    """Export stem -> path of its table in a folder of ``<table>.parquet`` files."""
+    from cartlake.sources.tables import table_path
+    return {stem: table_path(data_dir, name) for stem, (name, _) in EXPORTS.items()}
+
+
+def register_staging(wh: Warehouse, sources: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Staging views stg_order and stg_order_product over the raw files, not copies."""
+    stg_order = wh.register_staging("stg_order", [sources["orders"]], ORDERS)
+    stg_lines = wh.register_staging(
+        "stg_order_product",
+        [sources["order_products__prior"], sources["order_products__train"]], ORDER_LINES)
+    return stg_order, stg_lines
+
+
+def load_warehouse(wh: Warehouse, sources: dict[str, str]) -> DataFrame:
+    """Daily full refresh of the star schema from the raw tables at ``sources``."""
+    spark = wh.spark
+    load_dimensions(wh, spark.read.parquet(sources["aisles"]),
+                    spark.read.parquet(sources["departments"]),
+                    spark.read.parquet(sources["products"]))
+    stg_order, stg_lines = register_staging(wh, sources)
+    load_fact_order(wh, stg_order)
+    load_fact_order_product(wh, stg_lines)
+    return table_counts(wh, WAREHOUSE_TABLES)
+
 
 def load_star_unchanged(wh: Warehouse, t: BasketTables) -> DataFrame:
-    """Load the five warehouse tables from raw tables, rows unchanged."""
-    wh.replace("dim_aisle", t.aisles)
-    wh.replace("dim_department", t.departments)
-    wh.replace("dim_product", t.products)
+    """Load the five warehouse tables straight from raw tables, rows unchanged."""
+    load_dimensions(wh, t.aisles, t.departments, t.products)
     wh.load_fact("fact_order", t.orders)
     wh.load_fact("fact_order_product", t.lines)
-    from cartlake.plans.reports import table_counts
-    return table_counts(wh, ["dim_aisle", "dim_department", "dim_product", "fact_order",
-                             "fact_order_product"])
+    return table_counts(wh, WAREHOUSE_TABLES)
+
+
+def run_stage(stage: Callable[[], DataFrame], name: str, retries: int = 1) -> DataFrame:
+    """Run one stage, retrying it ``retries`` times; the last failure propagates."""
+    for attempt in range(retries + 1):
+        try:
+            return _materialize(stage())
+        except Exception as error:
+            if attempt == retries:
+                raise RuntimeError(f"stage {name} failed after {retries + 1} attempts") from error
+    raise AssertionError("unreachable")
+
+
+def _materialize(counts: DataFrame) -> DataFrame:
+    """Counts of the tables a stage wrote (a handful of rows), fixed when the stage ends."""
+    rows = counts.collect()
+    return counts.sparkSession.createDataFrame(rows, counts.schema)
+
+
+def refresh_all(spark: SparkSession, archive: str, lake: str, wh: Warehouse) -> DataFrame:
+    """Archive to lake, lake to warehouse, warehouse to reports, in order."""
+    landed = run_stage(lambda: land_raw(spark, archive, lake), "land_raw")
+    loaded = run_stage(lambda: load_warehouse(wh, lake_sources(lake)), "load_warehouse")
+    built = run_stage(lambda: build_reports(wh), "build_reports")
+    return landed.unionByName(loaded).unionByName(built)
+
+
+def validate_required_columns(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Null counts of the ten required fact columns, before any load."""
+    from cartlake.plans.warehouse import null_counts
+    return (null_counts(orders, ORDERS, "fact_order")
+            .unionByName(null_counts(lines, ORDER_LINES, "fact_order_product")))
+

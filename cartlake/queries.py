@@ -253,3 +253,84 @@ def repeated_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
     return quality.cross_file_lines(t.order_products_prior, t.order_products_train)
+
+
+# -- warehouse ------------------------------------------------------------------------
+def _loaded_warehouse(spark: SparkSession, data_dir: str):
+    from cartlake.plans.lake import load_warehouse, table_sources
+    from cartlake.plans.warehouse import scratch_warehouse
+    wh = scratch_warehouse(spark)
+    load_warehouse(wh, table_sources(data_dir))
+    return wh
+
+
+def stage_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two line files as one staging view over the files themselves."""
+    from cartlake.plans.lake import register_staging, table_sources
+    from cartlake.plans.warehouse import scratch_warehouse
+    _, lines = register_staging(scratch_warehouse(spark), table_sources(data_dir))
+    return lines
+
+
+def validate_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.plans.lake import validate_required_columns as nulls
+    t = read_tables(spark, data_dir)
+    return nulls(t.orders, t.lines)
+
+
+def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.plans.lake import load_dimensions as load
+    from cartlake.plans.warehouse import scratch_warehouse
+    t = read_tables(spark, data_dir)
+    return load(scratch_warehouse(spark), t.aisles, t.departments, t.products)
+
+
+def load_fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.plans.lake import load_fact_order as load
+    from cartlake.plans.lake import register_staging, table_sources
+    from cartlake.plans.warehouse import scratch_warehouse
+    wh = scratch_warehouse(spark)
+    orders, _ = register_staging(wh, table_sources(data_dir))
+    return load(wh, orders)
+
+
+def load_fact_order_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.plans.lake import load_fact_order_product as load
+    from cartlake.plans.lake import register_staging, table_sources
+    from cartlake.plans.warehouse import scratch_warehouse
+    wh = scratch_warehouse(spark)
+    _, lines = register_staging(wh, table_sources(data_dir))
+    return load(wh, lines)
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.plans.lake import load_warehouse as load
+    from cartlake.plans.lake import table_sources
+    from cartlake.plans.warehouse import scratch_warehouse
+    return load(scratch_warehouse(spark), table_sources(data_dir))
+
+
+def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.plans.reports import build_reports as build
+    return build(_loaded_warehouse(spark, data_dir))
+
+
+def bucket_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.plans.lookups import bucket_row_counts as counts
+    return counts(_loaded_warehouse(spark, data_dir))
+
+
+def orders_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows of the users whose final order is a hidden test order."""
+    from cartlake.plans.lookups import orders_for_users as lookup
+    wh = _loaded_warehouse(spark, data_dir)
+    users = read_tables(spark, data_dir).orders.where("eval_set = 'test'").select("user_id")
+    return lookup(wh, users)
+
+
+def lines_for_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basket lines of every order of the train set (the labelled final baskets)."""
+    from cartlake.plans.lookups import lines_for_orders as lookup
+    wh = _loaded_warehouse(spark, data_dir)
+    orders = read_tables(spark, data_dir).orders.where("eval_set = 'train'").select("order_id")
+    return lookup(wh, orders)
