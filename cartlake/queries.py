@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.operators import dashboard, profiles, quality, rates, reports, sequences
+from cartlake.operators import (baskets, dashboard, graph, profiles, quality, rates, reports,
+                                sequences)
 from cartlake.sources.tables import BasketTables, read_tables
 
 
@@ -334,3 +335,29 @@ def lines_for_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _loaded_warehouse(spark, data_dir)
     orders = read_tables(spark, data_dir).orders.where("eval_set = 'train'").select("order_id")
     return lookup(wh, orders)
+
+
+# -- basket mining and graphs ------------------------------------------------------------
+def product_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_pair_counts(read_tables(spark, data_dir).lines)
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.association_rules(read_tables(spark, data_dir).lines)
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(read_tables(spark, data_dir).lines)
+
+
+def aisle_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return baskets.aisle_pair_affinity(t.lines, t.products, t.aisles)
+
+
+def copurchase_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.connected_components(graph.copurchase_edges(read_tables(spark, data_dir).lines))
+
+
+def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.pagerank(graph.copurchase_edges(read_tables(spark, data_dir).lines))
