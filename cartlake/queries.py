@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.operators import (baskets, dashboard, graph, profiles, quality, rates, reports,
-                                sequences)
+from cartlake.operators import (approx, baskets, dashboard, graph, profiles, quality, rates,
+                                reports, sequences)
 from cartlake.sources.tables import BasketTables, read_tables
 
 
@@ -361,3 +361,26 @@ def copurchase_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.pagerank(graph.copurchase_edges(read_tables(spark, data_dir).lines))
+
+
+# -- approximate aggregates ---------------------------------------------------------------
+def approx_distinct_users_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return approx.approx_distinct_users_by_product(t.lines, t.orders)
+
+
+def approx_distinct_orders_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return approx.approx_distinct_orders_by_department(t.lines, t.products, t.departments)
+
+
+def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_hitter_products(read_tables(spark, data_dir).lines)
+
+
+def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_basket_size_quantiles(read_tables(spark, data_dir).lines)
+
+
+def sampled_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sampled_reorder_rate(read_tables(spark, data_dir).lines)
