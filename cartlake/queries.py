@@ -384,3 +384,47 @@ def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def sampled_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.sampled_reorder_rate(read_tables(spark, data_dir).lines)
+
+
+# -- streaming -----------------------------------------------------------------------------
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.plans.lake import nullable
+    from cartlake.schemas import ORDER_LINES
+    from cartlake.streaming.jobs import stream_files
+    schema = nullable(ORDER_LINES)
+    prior = stream_files(spark, data_dir, "order_products_prior.parquet", schema)
+    train = stream_files(spark, data_dir, "order_products_train.parquet", schema)
+    return prior.unionByName(train)
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    from cartlake.session import run_folder
+    folder = run_folder(spark, name)
+    return f"{folder}/result", f"{folder}/checkpoint"
+
+
+def stream_orders_by_dow_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.plans.lake import nullable
+    from cartlake.schemas import ORDERS
+    from cartlake.streaming import jobs
+    orders = jobs.stream_files(spark, data_dir, "basket_orders.parquet", nullable(ORDERS))
+    return jobs.run_orders_by_dow_hour(orders, *_stream_folders(spark, "stream-dow-hour"))
+
+
+def stream_product_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.streaming import jobs
+    return jobs.run_product_reorder_rate(_line_stream(spark, data_dir),
+                                         *_stream_folders(spark, "stream-reorder-rate"))
+
+
+def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.streaming import jobs
+    return jobs.run_top_products(_line_stream(spark, data_dir),
+                                 *_stream_folders(spark, "stream-top-products"))
+
+
+def stream_department_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.streaming import jobs
+    t = read_tables(spark, data_dir)
+    return jobs.run_department_counts(_line_stream(spark, data_dir), t.products, t.departments,
+                                      *_stream_folders(spark, "stream-departments"))

@@ -28,6 +28,7 @@ def build_session(master: str = "local[*]", app: str = "cartlake",
     """
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**ADAPTIVE_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
