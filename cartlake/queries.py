@@ -428,3 +428,41 @@ def stream_department_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
     return jobs.run_department_counts(_line_stream(spark, data_dir), t.products, t.departments,
                                       *_stream_folders(spark, "stream-departments"))
+
+
+# -- models --------------------------------------------------------------------------------
+def reorder_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.models.reorder import reorder_prediction as predict
+    t = read_tables(spark, data_dir)
+    return predict(t.order_products_prior, t.order_products_train, t.orders)
+
+
+def next_basket_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.models.reorder import next_basket_recommendation as recommend
+    t = read_tables(spark, data_dir)
+    return recommend(t.order_products_prior, t.order_products_train, t.orders)
+
+
+def days_to_next_order_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.models.timing import days_to_next_order_model as predict
+    t = read_tables(spark, data_dir)
+    return predict(t.order_products_prior, t.orders)
+
+
+def product_recommendations_als(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.models.factorization import product_recommendations_als as recommend
+    from cartlake.session import checkpoint_root
+    checkpoint_root(spark)
+    t = read_tables(spark, data_dir)
+    return recommend(t.lines, t.orders)
+
+
+def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.models.factorization import product_embeddings as embed
+    return embed(read_tables(spark, data_dir).lines)
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cartlake.models.factorization import user_segments as segment
+    t = read_tables(spark, data_dir)
+    return segment(t.lines, t.orders, t.products, t.departments)
