@@ -39,12 +39,20 @@ def raw_path(lake: str, stem: str) -> str:
 def land_raw(spark: SparkSession, archive: str, lake: str) -> DataFrame:
     """Publish each of the six exports of ``archive`` as ``<lake>/raw/<stem>``.
 
+    A zip member is read by one task, so the six tables are landed as
+    concurrent Spark jobs; the largest member no longer waits for the others.
     Returns one row per stem with the rows written.
     """
-    for stem in STEMS:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def land(stem: str) -> None:
         _, schema = EXPORTS[stem]
         rows = read_archive_table(spark, archive, stem, nullable(schema))
         rows.write.mode("overwrite").parquet(raw_path(lake, stem))
+
+    with ThreadPoolExecutor(max_workers=len(STEMS)) as pool:
+        for done in [pool.submit(land, stem) for stem in STEMS]:
+            done.result()
     return _lake_counts(spark, lake)
 
 

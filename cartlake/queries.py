@@ -20,23 +20,26 @@ def _r1(t: BasketTables) -> DataFrame:
 
 
 def _r2(t: BasketTables) -> DataFrame:
-    return reports.rpt_reordered_percentage(t.lines, _r1(t))
+    return reports.reordered_percentage_direct(t.lines, t.orders, t.products, t.aisles,
+                                               t.departments)
 
 
-def _stored_reports(spark: SparkSession, data_dir: str):
-    from cartlake.plans.reports import build_reports
+def _stored_reports(spark: SparkSession, data_dir: str, both: bool = True):
+    """Store rpt_order_product (and rpt_reordered_percentage from the stored copy)."""
     from cartlake.plans.warehouse import scratch_warehouse
-    from cartlake.plans.lake import load_star_unchanged
+    t = read_tables(spark, data_dir)
     wh = scratch_warehouse(spark)
-    load_star_unchanged(wh, read_tables(spark, data_dir))
-    build_reports(wh)
+    wh.replace("rpt_order_product", _r1(t))
+    if both:
+        wh.replace("rpt_reordered_percentage",
+                   reports.rpt_reordered_percentage(t.lines, wh.table("rpt_order_product")))
     return wh
 
 
 # -- reports ---------------------------------------------------------------------
 def rpt_order_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per product and user, labelled; stored as a table."""
-    return _stored_reports(spark, data_dir).table("rpt_order_product")
+    return _stored_reports(spark, data_dir, both=False).table("rpt_order_product")
 
 
 def rpt_reordered_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,10 +324,18 @@ def bucket_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts(_loaded_warehouse(spark, data_dir))
 
 
+def _loaded_fact(spark: SparkSession, data_dir: str, fact: str):
+    from cartlake.plans.warehouse import scratch_warehouse
+    t = read_tables(spark, data_dir)
+    wh = scratch_warehouse(spark)
+    wh.load_fact(fact, t.orders if fact == "fact_order" else t.lines)
+    return wh
+
+
 def orders_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order rows of the users whose final order is a hidden test order."""
     from cartlake.plans.lookups import orders_for_users as lookup
-    wh = _loaded_warehouse(spark, data_dir)
+    wh = _loaded_fact(spark, data_dir, "fact_order")
     users = read_tables(spark, data_dir).orders.where("eval_set = 'test'").select("user_id")
     return lookup(wh, users)
 
@@ -332,7 +343,7 @@ def orders_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_for_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basket lines of every order of the train set (the labelled final baskets)."""
     from cartlake.plans.lookups import lines_for_orders as lookup
-    wh = _loaded_warehouse(spark, data_dir)
+    wh = _loaded_fact(spark, data_dir, "fact_order_product")
     orders = read_tables(spark, data_dir).orders.where("eval_set = 'train'").select("order_id")
     return lookup(wh, orders)
 

@@ -79,3 +79,9 @@ def test_side_by_side(spark):
     a = spark.createDataFrame([(1,)], "x long")
     b = spark.createDataFrame([("s", 2.5)], "y string, z double")
     assert rows(side_by_side(a, b)) == [(1, "s", 2.5)]
+
+
+def test_direct_percentage_equals_two_step(star):
+    direct = reports.reordered_percentage_direct(
+        star["lines"], star["orders"], star["products"], star["aisles"], star["departments"])
+    assert rows(direct) == rows(star["r2"])
