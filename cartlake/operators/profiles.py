@@ -117,6 +117,21 @@ JOIN (SELECT DISTINCT order_id, order_hour_of_day FROM basket_orders) oh
 GROUP BY pd.department_id, oh.order_hour_of_day
 """
 
+DEPARTMENT_ORDERS_BY_DOW_SQL = f"""
+SELECT pd.department_id, oh.order_dow, count(DISTINCT l.order_id) AS num_orders
+FROM {LINES} l JOIN {_PD} pd ON l.product_id = pd.product_id
+JOIN (SELECT DISTINCT order_id, order_dow FROM basket_orders) oh ON l.order_id = oh.order_id
+GROUP BY pd.department_id, oh.order_dow
+"""
+
+AISLE_ORDERS_BY_HOUR_SQL = f"""
+SELECT pa.aisle_id, oh.order_hour_of_day, count(DISTINCT l.order_id) AS num_orders
+FROM {LINES} l JOIN {_PA} pa ON l.product_id = pa.product_id
+JOIN (SELECT DISTINCT order_id, order_hour_of_day FROM basket_orders) oh
+  ON l.order_id = oh.order_id
+GROUP BY pa.aisle_id, oh.order_hour_of_day
+"""
+
 REORDER_INTERVAL_SQL = f"""
 SELECT o.user_id, l.product_id, count(DISTINCT o.order_number) AS num_orders,
        (max(o.order_number) - min(o.order_number)) / (count(DISTINCT o.order_number) - 1)
@@ -264,14 +279,37 @@ def user_department_mix(lines: DataFrame, orders: DataFrame, products: DataFrame
                       (F.col("lines") / total).alias("share"))
 
 
+def category_orders_by(lines: DataFrame, orders: DataFrame, mapping: DataFrame, key: str,
+                       attr: str) -> DataFrame:
+    """Distinct orders per (category, order attribute), e.g. department and hour.
+
+    ``mapping`` gives each product its categories (product_id, key).  Each
+    order is reduced to its distinct categories before the order attribute
+    is joined, so the join carries one row per order and category.
+    """
+    order_cats = (order_product_pairs(lines).join(mapping, "product_id")
+                  .select("order_id", key).distinct())
+    return (order_cats.join(order_attrs(orders, attr), "order_id")
+            .groupBy(key, attr)
+            .agg(F.count_distinct("order_id").alias("num_orders")))
+
+
 def department_orders_by_hour(lines: DataFrame, orders: DataFrame, products: DataFrame,
                               departments: DataFrame) -> DataFrame:
-    order_depts = (order_product_pairs(lines)
-                   .join(product_departments(products, departments), "product_id")
-                   .select("order_id", "department_id").distinct())
-    return (order_depts.join(order_attrs(orders, "order_hour_of_day"), "order_id")
-            .groupBy("department_id", "order_hour_of_day")
-            .agg(F.count_distinct("order_id").alias("num_orders")))
+    return category_orders_by(lines, orders, product_departments(products, departments),
+                              "department_id", "order_hour_of_day")
+
+
+def department_orders_by_dow(lines: DataFrame, orders: DataFrame, products: DataFrame,
+                             departments: DataFrame) -> DataFrame:
+    return category_orders_by(lines, orders, product_departments(products, departments),
+                              "department_id", "order_dow")
+
+
+def aisle_orders_by_hour(lines: DataFrame, orders: DataFrame, products: DataFrame,
+                         aisles: DataFrame) -> DataFrame:
+    return category_orders_by(lines, orders, product_aisles(products, aisles), "aisle_id",
+                              "order_hour_of_day")
 
 
 def reorder_interval(lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -141,6 +141,21 @@ def department_orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.department_orders_by_hour(t.lines, t.orders, t.products, t.departments)
 
 
+def department_orders_by_dow(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return profiles.department_orders_by_dow(t.lines, t.orders, t.products, t.departments)
+
+
+def aisle_orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return profiles.aisle_orders_by_hour(t.lines, t.orders, t.products, t.aisles)
+
+
+def product_repurchase_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return sequences.product_repurchase_days(t.lines, t.orders)
+
+
 def reorder_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
     return profiles.reorder_interval(t.lines, t.orders)

@@ -21,6 +21,9 @@ CASES = [
     (queries.user_department_mix, profiles.USER_DEPARTMENT_MIX_SQL),
     (queries.department_orders_by_hour, profiles.DEPARTMENT_ORDERS_BY_HOUR_SQL),
     (queries.reorder_interval, profiles.REORDER_INTERVAL_SQL),
+    (queries.department_orders_by_dow, profiles.DEPARTMENT_ORDERS_BY_DOW_SQL),
+    (queries.aisle_orders_by_hour, profiles.AISLE_ORDERS_BY_HOUR_SQL),
+    (queries.product_repurchase_days, sequences.PRODUCT_REPURCHASE_DAYS_SQL),
     (queries.product_user_reach, profiles.PRODUCT_USER_REACH_SQL),
     (queries.reorder_rate_by_dow_hour, rates.REORDER_RATE_BY_DOW_HOUR_SQL),
     (queries.reorder_rate_by_order_number, rates.REORDER_RATE_BY_ORDER_NUMBER_SQL),

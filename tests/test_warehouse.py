@@ -121,3 +121,15 @@ def test_null_in_required_column_keeps_old_rows(spark, tiny):
     assert wh.table("fact_order").count() == before
     ok = t.orders.withColumn("days_since_prior_order", F.lit(None).cast("double"))
     wh.load_fact("fact_order", ok)
+
+
+def test_key_frame_lookup_prunes_dynamically(spark, odd, loaded):
+    wh, _ = loaded
+    t = read_tables(spark, odd)
+    users = t.orders.where("eval_set = 'test' AND order_dow = 3").select("user_id")
+    got = orders_for_users(wh, users)
+    rows = got.collect()
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan
+    expected = t.orders.join(users.distinct(), "user_id", "left_semi").select(*got.columns)
+    assert sorted(map(tuple, rows), key=repr) == multiset(expected)
