@@ -59,13 +59,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
                     "size"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             max_rounds: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
+             max_rounds: int = 1000) -> DataFrame:
     """Stationary weighted PageRank with uniform teleport; scores sum to 1.
 
     A node passes its rank to its neighbours in proportion to edge weight.
-    Every node has an edge, so no rank is lost to dangling nodes.  Rounds run
-    in batches; a batch ends with a checkpoint and a check of the L1 change.
+    The graph is undirected, so every node has both outgoing and incoming
+    edges: no rank is lost to dangling nodes and every node receives inflow.
+    Rounds run in batches ending with a checkpoint; iteration stops when no
+    node's rank moved by more than ``tolerance`` of its value over a batch,
+    which bounds the remaining error far below that (the damped update
+    contracts by ``damping`` per round).
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -74,27 +78,25 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     transitions = (directed.join(out_weight, "src")
                    .select("src", "dst", (F.col("n") / F.col("w")).alias("p"))
                    .repartition("src").cache())
-    nodes = out_weight.select(F.col("src").alias("node")).cache()
-    n_nodes = nodes.count()
+    n_nodes = out_weight.count()
     teleport = (1.0 - damping) / n_nodes
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n_nodes)).checkpoint()
+    ranks = out_weight.select(F.col("src").alias("node"),
+                              F.lit(1.0 / n_nodes).alias("rank")).checkpoint()
     done = 0
     while done < max_rounds:
         previous = ranks
         for _ in range(CHECKPOINT_EVERY):
-            flow = (transitions.join(ranks.withColumnRenamed("node", "src"), "src")
-                    .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("inflow")))
-            ranks = (nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-                     .select("node", (F.lit(teleport) + F.lit(damping)
-                                      * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank")))
+            ranks = (transitions.join(ranks.withColumnRenamed("node", "src"), "src")
+                     .groupBy(F.col("dst").alias("node"))
+                     .agg((F.lit(teleport) + F.lit(damping) * F.sum(F.col("p") * F.col("rank")))
+                          .alias("rank")))
             done += 1
         ranks = ranks.checkpoint()
-        change = (ranks.join(previous.withColumnRenamed("rank", "old"), "node")
-                  .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
-        if change < tolerance:
+        moved = (ranks.join(previous.withColumnRenamed("rank", "old"), "node")
+                 .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0])
+        if moved < tolerance:
             break
     transitions.unpersist()
-    nodes.unpersist()
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select(F.col("node").alias("product_id"),
                         (F.col("rank") / F.lit(total)).alias("score"))

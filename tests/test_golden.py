@@ -12,6 +12,8 @@ from cartlake.sources.tables import union_lines
 
 @pytest.fixture(scope="module")
 def star(spark):
+    # Made-up rows for the test: an orphan line (order 99), a repeated product in one order,
+    # a product with an unknown aisle, two products sharing a name and an order without lines.
     departments = spark.createDataFrame([(1, "produce"), (2, "dairy")], DEPARTMENTS)
     aisles = spark.createDataFrame([(1, "fruit"), (2, "milk")], AISLES)
     products = spark.createDataFrame([(10, "Apple", 1, 1), (20, "Milk", 2, 2), (30, "Apple", 1, 1),
