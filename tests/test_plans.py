@@ -49,3 +49,8 @@ def test_report_scans_are_pruned(spark, tiny):
     assert "struct<order_id:bigint,product_id:bigint>" in plan
     assert "struct<order_id:bigint,user_id:bigint>" in plan
     assert "add_to_cart_order" not in plan
+
+
+@pytest.mark.parametrize("name", ["user_favorite_products", "top_products_by_department"])
+def test_top_k_is_limited_before_the_shuffle(spark, tiny, name):
+    assert "WindowGroupLimit" in plan_of(getattr(queries, name)(spark, tiny))
