@@ -96,6 +96,25 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(fact)} AS "
                        f"SELECT {declared} FROM {self.name(fact + '_store')}")
 
+    def truncate(self, table: str) -> None:
+        """Empty a stored table and keep its definition (facts: their store)."""
+        target = table + "_store" if table in FACTS else table
+        self.spark.sql(f"TRUNCATE TABLE {self.name(target)}")
+
+    def insert(self, table: str, rows: DataFrame) -> None:
+        """Append rows to a fact, matching columns by name, with no filter or de-duplication.
+
+        Columns are cast to the declared types and the bucket is derived, so
+        rows arriving in another column order land in the right columns.
+        """
+        schema, _, _ = FACTS[table]
+        spec = self.ranges[table]
+        typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+        check_required(typed, schema, table)
+        self.create_fact(table)
+        (typed.withColumn("bucket", range_bucket(F.col(spec.field), spec))
+         .write.insertInto(self.name(table + "_store"), overwrite=False))
+
     def store(self, fact: str) -> DataFrame:
         """The fact's stored rows with the bucket column, for partition-pruned lookups."""
         return self.table(fact + "_store")

@@ -133,3 +133,27 @@ def test_key_frame_lookup_prunes_dynamically(spark, odd, loaded):
     assert "dynamicpruning" in plan
     expected = t.orders.join(users.distinct(), "user_id", "left_semi").select(*got.columns)
     assert sorted(map(tuple, rows), key=repr) == multiset(expected)
+
+
+def test_truncate_then_insert_by_name(spark, tiny):
+    wh = scratch_warehouse(spark, ranges=SMALL)
+    t = read_tables(spark, tiny)
+    wh.load_fact("fact_order", t.orders)
+    wh.truncate("fact_order")
+    assert wh.table("fact_order").count() == 0
+    assert wh.table("fact_order").columns == [f.name for f in ORDERS]
+    shuffled = t.orders.select(*reversed(t.orders.columns))
+    wh.insert("fact_order", shuffled)
+    wh.insert("fact_order", shuffled.limit(5))
+    assert wh.table("fact_order").count() == t.orders.count() + 5
+    assert multiset(wh.table("fact_order").exceptAll(t.orders.limit(0))) != []
+    assert wh.table("fact_order").exceptAll(t.orders).count() == 5
+
+
+def test_csv_to_parquet_round_trip(spark, tiny, tmp_path):
+    from cartlake.sources.csv_files import csv_to_parquet, write_csv
+    t = read_tables(spark, tiny)
+    write_csv(t.orders, str(tmp_path / "orders"))
+    rows = csv_to_parquet(spark, str(tmp_path / "orders"), ORDERS, str(tmp_path / "pq"))
+    assert rows == t.orders.count()
+    assert multiset(spark.read.parquet(str(tmp_path / "pq"))) == multiset(t.orders)
