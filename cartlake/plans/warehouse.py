@@ -119,8 +119,8 @@ class Warehouse:
         """The fact's stored rows with the bucket column, for partition-pruned lookups."""
         return self.table(fact + "_store")
 
-    def load_fact(self, fact: str, staging: DataFrame) -> int:
-        """Empty the fact and refill it from ``staging``; returns the rows written.
+    def load_fact(self, fact: str, staging: DataFrame) -> None:
+        """Empty the fact and refill it from ``staging``.
 
         Columns are matched by name and cast to the declared types.  Nulls in
         required columns fail the load before the table is touched.
@@ -137,7 +137,6 @@ class Warehouse:
                 .sortWithinPartitions("bucket", cluster))
         with static_overwrite(self.spark):
             rows.write.insertInto(self.name(fact + "_store"), overwrite=True)
-        return self.table(fact).count()
 
 
 def required_columns(schema: T.StructType) -> list[str]:
