@@ -49,177 +49,214 @@ def rpt_reordered_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- dashboard --------------------------------------------------------------------
 def total_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard tile: distinct order ids, including orders without lines."""
     return dashboard.total_orders(read_tables(spark, data_dir).orders)
 
 
 def total_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard tile: distinct users with at least one order row."""
     return dashboard.total_users(read_tables(spark, data_dir).orders)
 
 
 def avg_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard tile: line-weighted reorder percentage and the mean of per-product percentages."""
     t = read_tables(spark, data_dir)
     return dashboard.avg_reorder_rate(t.lines, _r2(t))
 
 
 def orders_by_dow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard chart: distinct orders per weekday code."""
     return dashboard.orders_by(read_tables(spark, data_dir).orders, "order_dow")
 
 
 def orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard chart: distinct orders per hour of day."""
     return dashboard.orders_by(read_tables(spark, data_dir).orders, "order_hour_of_day")
 
 
 def orders_by_dow_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat map: distinct orders per (weekday code, hour)."""
     return dashboard.orders_by(read_tables(spark, data_dir).orders, "order_dow",
                                "order_hour_of_day")
 
 
 def orders_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders and order-product pairs per department of the star join."""
     t = read_tables(spark, data_dir)
     return dashboard.star_counts(t.lines, t.orders, t.products, t.aisles, t.departments,
                                  "department")
 
 
 def orders_by_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders and order-product pairs per aisle of the star join."""
     t = read_tables(spark, data_dir)
     return dashboard.star_counts(t.lines, t.orders, t.products, t.aisles, t.departments, "aisle")
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-ordered products with their reorder percentage."""
     return dashboard.top_products(_r2(read_tables(spark, data_dir)))
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All headline tiles in one row."""
     t = read_tables(spark, data_dir)
     return dashboard.dashboard_summary(t.orders, t.lines, _r2(t))
 
 
 # -- profiles ---------------------------------------------------------------------
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order: lines, distinct products, reordered lines, departments."""
     t = read_tables(spark, data_dir)
     return profiles.order_summary(t.lines, t.products, t.departments)
 
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user: orders, lines, distinct products, reorder share, mean gap."""
     t = read_tables(spark, data_dir)
     return profiles.user_profile(t.lines, t.orders)
 
 
 def product_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product: lines, orders, buyers, reorder share, mean cart position."""
     t = read_tables(spark, data_dir)
     return profiles.product_profile(t.lines, t.orders)
 
 
 def department_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder rate per department, through each product's own department."""
     t = read_tables(spark, data_dir)
     return profiles.category_reorder_rate(t.lines, t.products, t.departments, "department_id",
                                           "department")
 
 
 def aisle_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder rate per aisle."""
     t = read_tables(spark, data_dir)
     return profiles.category_reorder_rate(t.lines, t.products, t.aisles, "aisle_id", "aisle")
 
 
 def top_products_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products in most distinct orders within each department."""
     t = read_tables(spark, data_dir)
     return profiles.top_products_by_department(t.lines, t.products, t.departments)
 
 
 def user_favorite_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's three products held by the most of the user's orders."""
     t = read_tables(spark, data_dir)
     return profiles.user_favorite_products(t.lines, t.orders)
 
 
 def user_department_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's share of lines per department."""
     t = read_tables(spark, data_dir)
     return profiles.user_department_mix(t.lines, t.orders, t.products, t.departments)
 
 
 def department_orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders per department and hour of day."""
     t = read_tables(spark, data_dir)
     return profiles.department_orders_by_hour(t.lines, t.orders, t.products, t.departments)
 
 
 def department_orders_by_dow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders per department and weekday code."""
     t = read_tables(spark, data_dir)
     return profiles.department_orders_by_dow(t.lines, t.orders, t.products, t.departments)
 
 
 def aisle_orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders per aisle and hour of day."""
     t = read_tables(spark, data_dir)
     return profiles.aisle_orders_by_hour(t.lines, t.orders, t.products, t.aisles)
 
 
 def product_repurchase_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, mean days between successive purchases by the same user."""
     t = read_tables(spark, data_dir)
     return sequences.product_repurchase_days(t.lines, t.orders)
 
 
 def reorder_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and product bought twice or more, the mean gap in order numbers."""
     t = read_tables(spark, data_dir)
     return profiles.reorder_interval(t.lines, t.orders)
 
 
 def product_user_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, buyers who bought it once versus repeatedly."""
     t = read_tables(spark, data_dir)
     return profiles.product_user_reach(t.lines, t.orders)
 
 
 # -- rates and histograms -----------------------------------------------------------
 def reorder_rate_by_dow_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder rate of lines by the weekday and hour of their order."""
     t = read_tables(spark, data_dir)
     return rates.reorder_rate_by_order_attr(t.lines, t.orders, "order_dow", "order_hour_of_day")
 
 
 def reorder_rate_by_order_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder rate of lines by the position of their order in the user's history."""
     t = read_tables(spark, data_dir)
     return rates.reorder_rate_by_order_attr(t.lines, t.orders, "order_number")
 
 
 def reorder_rate_by_days_since_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder rate of lines by the days since the user's previous order."""
     t = read_tables(spark, data_dir)
     return rates.reorder_rate_by_order_attr(t.lines, t.orders, "days_since_prior_order")
 
 
 def reorder_rate_by_cart_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder rate by the position at which a product was added to the cart."""
     return rates.reorder_rate_by_cart_position(read_tables(spark, data_dir).lines)
 
 
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of distinct products per order."""
     return rates.basket_size_distribution(read_tables(spark, data_dir).lines)
 
 
 def days_since_prior_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of days between a user's consecutive orders."""
     return rates.days_since_prior_distribution(read_tables(spark, data_dir).orders)
 
 
 def orders_per_user_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of orders per user."""
     return rates.orders_per_user_distribution(read_tables(spark, data_dir).orders)
 
 
 def first_in_cart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, how often it is the first item put in the cart."""
     return rates.first_in_cart_rate(read_tables(spark, data_dir).lines)
 
 
 # -- ordered analyses -----------------------------------------------------------------
 def first_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's first and last order by order number."""
     return sequences.first_last_order(read_tables(spark, data_dir).orders)
 
 
 def cart_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's 1-based position in its cart."""
     return sequences.cart_sequence(read_tables(spark, data_dir).lines)
 
 
 def cart_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of which product is added right after which."""
     return sequences.cart_transitions(read_tables(spark, data_dir).lines)
 
 
 def user_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days since the user's first order, for every order row."""
     return sequences.user_order_timeline(read_tables(spark, data_dir).orders)
 
 
 def basket_similarity_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jaccard similarity of each basket with the user's previous basket."""
     t = read_tables(spark, data_dir)
     return sequences.basket_similarity_next_order(t.lines, t.orders)
 
@@ -235,41 +272,50 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly repeated lines collapsed, with their number of copies."""
     return quality.dedupe_lines(read_tables(spark, data_dir).lines)
 
 
 def orphan_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line file, lines whose order or product is unknown."""
     t = read_tables(spark, data_dir)
     return quality.orphan_lines_report(t.order_products_prior, t.order_products_train, t.orders,
                                        t.products)
 
 
 def repeated_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that list one product on more than one line."""
     return quality.repeated_order_products(read_tables(spark, data_dir).lines)
 
 
 def product_dimension_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product rows that break the dimension's expected shape."""
     t = read_tables(spark, data_dir)
     return quality.product_dimension_issues(t.products, t.aisles, t.departments)
 
 
 def shared_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names carried by more than one product id."""
     return quality.shared_product_names(read_tables(spark, data_dir).products)
 
 
 def normalize_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names grouped when they differ only in case, white space or Unicode form."""
     return quality.normalize_product_names(read_tables(spark, data_dir).products)
 
 
 def order_history_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose order history has gaps, repeats, lost gaps or not one final order."""
     return quality.order_history_issues(read_tables(spark, data_dir).orders)
 
 
 def repeated_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids delivered on more than one row, with their distinct versions."""
     return quality.repeated_order_ids(read_tables(spark, data_dir).orders)
 
 
 def cross_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines present in both the prior and the train file."""
     t = read_tables(spark, data_dir)
     return quality.cross_file_lines(t.order_products_prior, t.order_products_train)
 
@@ -292,12 +338,14 @@ def stage_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of the ten required fact columns, checked before a load."""
     from cartlake.plans.lake import validate_required_columns as nulls
     t = read_tables(spark, data_dir)
     return nulls(t.orders, t.lines)
 
 
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the three dimensions with the raw aisles, departments and products."""
     from cartlake.plans.lake import load_dimensions as load
     from cartlake.plans.warehouse import scratch_warehouse
     t = read_tables(spark, data_dir)
@@ -305,6 +353,7 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load fact_order: declared schema, required columns, user-range partitions."""
     from cartlake.plans.lake import load_fact_order as load
     from cartlake.plans.lake import register_staging, table_sources
     from cartlake.plans.warehouse import scratch_warehouse
@@ -314,6 +363,7 @@ def load_fact_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_fact_order_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load fact_order_product from both line files: order-range partitions."""
     from cartlake.plans.lake import load_fact_order_product as load
     from cartlake.plans.lake import register_staging, table_sources
     from cartlake.plans.warehouse import scratch_warehouse
@@ -323,6 +373,7 @@ def load_fact_order_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of the star schema from the raw tables."""
     from cartlake.plans.lake import load_warehouse as load
     from cartlake.plans.lake import table_sources
     from cartlake.plans.warehouse import scratch_warehouse
@@ -330,11 +381,13 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild rpt_order_product, then rpt_reordered_percentage from the stored copy."""
     from cartlake.plans.reports import build_reports as build
     return build(_loaded_warehouse(spark, data_dir))
 
 
 def bucket_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per integer-range partition of both facts, to expose skew and overflow."""
     from cartlake.plans.lookups import bucket_row_counts as counts
     return counts(_loaded_warehouse(spark, data_dir))
 
@@ -365,50 +418,61 @@ def lines_for_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- basket mining and graphs ------------------------------------------------------------
 def product_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs bought together in at least 0.01% of baskets."""
     return baskets.product_pair_counts(read_tables(spark, data_dir).lines)
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single-product rules with support, confidence and lift."""
     return baskets.association_rules(read_tables(spark, data_dir).lines)
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product set held by at least 1% of baskets."""
     return baskets.frequent_itemsets(read_tables(spark, data_dir).lines)
 
 
 def aisle_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lift of every pair of aisles sharing a basket."""
     t = read_tables(spark, data_dir)
     return baskets.aisle_pair_affinity(t.lines, t.products, t.aisles)
 
 
 def copurchase_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected clusters of the co-purchase graph."""
     return graph.connected_components(graph.copurchase_edges(read_tables(spark, data_dir).lines))
 
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of products in the weighted co-purchase graph."""
     return graph.pagerank(graph.copurchase_edges(read_tables(spark, data_dir).lines))
 
 
 # -- approximate aggregates ---------------------------------------------------------------
 def approx_distinct_users_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct buyers per product from HyperLogLog sketches."""
     t = read_tables(spark, data_dir)
     return approx.approx_distinct_users_by_product(t.lines, t.orders)
 
 
 def approx_distinct_orders_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders per department from HyperLogLog sketches."""
     t = read_tables(spark, data_dir)
     return approx.approx_distinct_orders_by_department(t.lines, t.products, t.departments)
 
 
 def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products holding at least 1% of all lines."""
     return approx.approx_heavy_hitter_products(read_tables(spark, data_dir).lines)
 
 
 def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of basket size."""
     return approx.approx_basket_size_quantiles(read_tables(spark, data_dir).lines)
 
 
 def sampled_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder rate estimated from a random 1% sample of orders."""
     return approx.sampled_reorder_rate(read_tables(spark, data_dir).lines)
 
 
@@ -430,6 +494,7 @@ def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_orders_by_dow_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running distinct orders per weekday and hour over streamed order rows."""
     from cartlake.plans.lake import nullable
     from cartlake.schemas import ORDERS
     from cartlake.streaming import jobs
@@ -438,18 +503,21 @@ def stream_orders_by_dow_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_product_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-product reorder rate over streamed lines."""
     from cartlake.streaming import jobs
     return jobs.run_product_reorder_rate(_line_stream(spark, data_dir),
                                          *_stream_folders(spark, "stream-reorder-rate"))
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live top ten products by line count over streamed lines."""
     from cartlake.streaming import jobs
     return jobs.run_top_products(_line_stream(spark, data_dir),
                                  *_stream_folders(spark, "stream-top-products"))
 
 
 def stream_department_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running line and order counts per department over streamed lines."""
     from cartlake.streaming import jobs
     t = read_tables(spark, data_dir)
     return jobs.run_department_counts(_line_stream(spark, data_dir), t.products, t.departments,
@@ -458,24 +526,28 @@ def stream_department_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- models --------------------------------------------------------------------------------
 def reorder_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each test user's final order holds each prior product."""
     from cartlake.models.reorder import reorder_prediction as predict
     t = read_tables(spark, data_dir)
     return predict(t.order_products_prior, t.order_products_train, t.orders)
 
 
 def next_basket_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each test user's hidden next basket."""
     from cartlake.models.reorder import next_basket_recommendation as recommend
     t = read_tables(spark, data_dir)
     return recommend(t.order_products_prior, t.order_products_train, t.orders)
 
 
 def days_to_next_order_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted days until each test user's final order."""
     from cartlake.models.timing import days_to_next_order_model as predict
     t = read_tables(spark, data_dir)
     return predict(t.order_products_prior, t.orders)
 
 
 def product_recommendations_als(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unseen products for each user from implicit-feedback ALS."""
     from cartlake.models.factorization import product_recommendations_als as recommend
     from cartlake.session import checkpoint_root
     checkpoint_root(spark)
@@ -484,11 +556,13 @@ def product_recommendations_als(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product vectors learned from carts, for similarity search."""
     from cartlake.models.factorization import product_embeddings as embed
     return embed(read_tables(spark, data_dir).lines)
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users clustered by department mix, basket size and order frequency."""
     from cartlake.models.factorization import user_segments as segment
     t = read_tables(spark, data_dir)
     return segment(t.lines, t.orders, t.products, t.departments)
