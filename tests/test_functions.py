@@ -22,7 +22,7 @@ def test_range_bucket_matches_python(spark, keys, start, width, buckets):
 
 def test_fold_name_examples(spark):
     # Made-up product names: decomposed accents, odd spacing and full-width letters.
-    names = ["Crème Brûlée", "crème  brûlée ", "  CRÈME\tBRÛLÉE",
+    names = ["Cre\u0300me Bru\u0302le\u0301e", "crème  brûlée ", "  CRÈME\tBRÛLÉE",
              "Ｔｅａ", "tea", "Straße", "STRASSE", "   ", None]
     df = spark.createDataFrame([(n,) for n in names], "name string")
     got = [r.f for r in df.select(fold_name(F.col("name")).alias("f")).collect()]
