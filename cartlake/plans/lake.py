@@ -26,6 +26,38 @@ from cartlake.sources.tables import BasketTables
 
 STEMS = list(EXPORTS)
 
+LINES = "(SELECT * FROM order_products_prior UNION ALL SELECT * FROM order_products_train)"
+LOAD_DIMENSIONS_SQL = """
+SELECT 'dim_aisle' AS table_name, count(*) AS row_count FROM aisles
+UNION ALL SELECT 'dim_department', count(*) FROM departments
+UNION ALL SELECT 'dim_product', count(*) FROM products
+"""
+LOAD_FACT_ORDER_SQL = "SELECT 'fact_order' AS table_name, count(*) AS row_count FROM basket_orders"
+LOAD_FACT_ORDER_PRODUCT_SQL = f"""
+SELECT 'fact_order_product' AS table_name, count(*) AS row_count FROM {LINES}
+"""
+LOAD_WAREHOUSE_SQL = (LOAD_DIMENSIONS_SQL + " UNION ALL " + LOAD_FACT_ORDER_SQL
+                      + " UNION ALL " + LOAD_FACT_ORDER_PRODUCT_SQL)
+STAGE_ORDER_LINES_SQL = f"SELECT order_id, product_id, add_to_cart_order, reordered FROM {LINES}"
+VALIDATE_REQUIRED_COLUMNS_SQL = f"""
+SELECT 'fact_order' AS table_name, c AS column_name, n AS null_rows FROM (
+  SELECT count(*) FILTER (WHERE order_id IS NULL) AS order_id,
+         count(*) FILTER (WHERE user_id IS NULL) AS user_id,
+         count(*) FILTER (WHERE eval_set IS NULL) AS eval_set,
+         count(*) FILTER (WHERE order_number IS NULL) AS order_number,
+         count(*) FILTER (WHERE order_dow IS NULL) AS order_dow,
+         count(*) FILTER (WHERE order_hour_of_day IS NULL) AS order_hour_of_day
+  FROM basket_orders) UNPIVOT (n FOR c IN (order_id, user_id, eval_set, order_number,
+                                           order_dow, order_hour_of_day))
+UNION ALL
+SELECT 'fact_order_product', c, n FROM (
+  SELECT count(*) FILTER (WHERE order_id IS NULL) AS order_id,
+         count(*) FILTER (WHERE product_id IS NULL) AS product_id,
+         count(*) FILTER (WHERE add_to_cart_order IS NULL) AS add_to_cart_order,
+         count(*) FILTER (WHERE reordered IS NULL) AS reordered
+  FROM {LINES}) UNPIVOT (n FOR c IN (order_id, product_id, add_to_cart_order, reordered))
+"""
+
 
 def nullable(schema: T.StructType) -> T.StructType:
     """The schema with every column nullable, as raw files are read."""

@@ -17,6 +17,29 @@ from pyspark.sql import functions as F
 from cartlake.functions import range_bucket
 from cartlake.plans.warehouse import FACTS, Warehouse
 
+LINES = "(SELECT * FROM order_products_prior UNION ALL SELECT * FROM order_products_train)"
+
+
+def _bucket_sql(key: str) -> str:
+    return (f"CASE WHEN {key} >= 0 AND {key} < 40000000 THEN CAST(floor({key} / 100000) AS BIGINT)"
+            " ELSE -1 END")
+
+
+BUCKET_ROW_COUNTS_SQL = f"""
+SELECT 'fact_order' AS table_name, {_bucket_sql('user_id')} AS bucket, count(*) AS row_count
+FROM basket_orders GROUP BY 2
+UNION ALL
+SELECT 'fact_order_product', {_bucket_sql('order_id')}, count(*) FROM {LINES} GROUP BY 2
+"""
+TEST_USERS_ORDERS_SQL = """
+SELECT * FROM basket_orders
+WHERE user_id IN (SELECT user_id FROM basket_orders WHERE eval_set = 'test')
+"""
+TRAIN_ORDER_LINES_SQL = f"""
+SELECT * FROM {LINES}
+WHERE order_id IN (SELECT order_id FROM basket_orders WHERE eval_set = 'train')
+"""
+
 
 def rows_for_keys(wh: Warehouse, fact: str, keys: Iterable[int] | DataFrame) -> DataFrame:
     """All rows of ``fact`` whose range key is among ``keys``, repeats included."""
