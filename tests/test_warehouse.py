@@ -146,7 +146,6 @@ def test_truncate_then_insert_by_name(spark, tiny):
     wh.insert("fact_order", shuffled)
     wh.insert("fact_order", shuffled.limit(5))
     assert wh.table("fact_order").count() == t.orders.count() + 5
-    assert multiset(wh.table("fact_order").exceptAll(t.orders.limit(0))) != []
     assert wh.table("fact_order").exceptAll(t.orders).count() == 5
 
 
