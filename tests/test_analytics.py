@@ -96,3 +96,46 @@ def test_normalize_product_names_brute_force(spark, request, folder):
            for r in queries.normalize_product_names(spark, data_dir).collect()}
     assert got == expected
     assert any(n > 1 for _, n in expected.values())
+
+
+def test_cart_positions_for_an_order_spread_over_tasks(spark):
+    """A made-up giant order (60,000 lines, with repeated lines) among small ones."""
+    from pyspark.sql import functions as F
+    from cartlake.operators.sequences import cart_sequence, cart_transitions
+    giant = spark.range(60_000).select(
+        F.lit(7).cast("bigint").alias("order_id"),
+        (F.col("id") % 5000).alias("product_id"),
+        (F.col("id") % 20_000 + 1).alias("add_to_cart_order"),
+        F.lit(1).cast("bigint").alias("reordered"))
+    small = spark.range(3_000).select(
+        (F.col("id") % 300 + 100).alias("order_id"), (F.col("id") % 17).alias("product_id"),
+        (F.col("id") % 4 + 1).alias("add_to_cart_order"), F.lit(0).cast("bigint").alias("reordered"))
+    lines = giant.unionByName(small).repartition(16)
+    # Keep the range partitions apart so the giant order spans several tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        from cartlake.operators.sequences import CART_KEYS, _RUN_SCHEMA, _rank_runs
+        runs = (lines.select(*CART_KEYS).repartitionByRange(*CART_KEYS)
+                .sortWithinPartitions(*CART_KEYS).mapInArrow(_rank_runs, _RUN_SCHEMA))
+        assert runs.where("order_id = 7").select("part").distinct().count() > 1
+        rows = cart_sequence(lines).collect()
+        got_t = {(r.from_product_id, r.to_product_id): r.transitions
+                 for r in cart_transitions(lines).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    by_order: dict = {}
+    for r in rows:
+        by_order.setdefault(r.order_id, []).append((r.position, r.add_to_cart_order, r.product_id))
+    source: dict = {}
+    for r in lines.collect():
+        source.setdefault(r.order_id, []).append((r.add_to_cart_order, r.product_id))
+    for order, got in by_order.items():
+        got.sort()
+        assert [p for p, _, _ in got] == list(range(1, len(got) + 1))
+        assert [(a, p) for _, a, p in got] == sorted(source[order])
+    expected: dict = {}
+    for order, keys in source.items():
+        ordered = sorted(keys)
+        for (_, a), (_, b) in zip(ordered, ordered[1:]):
+            expected[(a, b)] = expected.get((a, b), 0) + 1
+    assert got_t == expected
