@@ -114,10 +114,10 @@ def test_cart_positions_for_an_order_spread_over_tasks(spark):
     # Keep the range partitions apart so the giant order spans several tasks.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        from cartlake.operators.sequences import CART_KEYS, _RUN_SCHEMA, _rank_runs
-        runs = (lines.select(*CART_KEYS).repartitionByRange(*CART_KEYS)
-                .sortWithinPartitions(*CART_KEYS).mapInArrow(_rank_runs, _RUN_SCHEMA))
-        assert runs.where("order_id = 7").select("part").distinct().count() > 1
+        from cartlake.operators.sequences import CART_KEYS
+        spread = (lines.select(*CART_KEYS).repartitionByRange(*CART_KEYS)
+                  .where("order_id = 7").select(F.spark_partition_id()).distinct().count())
+        assert spread > 1
         rows = cart_sequence(lines).collect()
         got_t = {(r.from_product_id, r.to_product_id): r.transitions
                  for r in cart_transitions(lines).collect()}
@@ -139,3 +139,31 @@ def test_cart_positions_for_an_order_spread_over_tasks(spark):
         for (_, a), (_, b) in zip(ordered, ordered[1:]):
             expected[(a, b)] = expected.get((a, b), 0) + 1
     assert got_t == expected
+
+
+def test_rank_within_sums_across_tasks(spark):
+    """Made-up rows: one group of 40,000 rows with null values, plus small groups."""
+    from pyspark.sql import functions as F
+    from cartlake.operators.sequences import rank_within
+    df = spark.range(41_000).select(
+        F.when(F.col("id") < 40_000, F.lit(1)).otherwise(F.col("id") % 50 + 2).alias("g"),
+        (F.col("id") * 7919 % 100_003).alias("k"),
+        F.when(F.col("id") % 11 == 0, None).otherwise((F.col("id") % 13).cast("double"))
+        .alias("v")).repartition(12)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert (df.repartitionByRange("g", "k").where("g = 1")
+                .select(F.spark_partition_id()).distinct().count()) > 1
+        got = {(r.g, r.k): (r["rank"], r.running)
+               for r in rank_within(df, "g", ["k"], "v").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    groups: dict = {}
+    for r in df.collect():
+        groups.setdefault(r.g, []).append((r.k, r.v or 0.0))
+    for g, rows in groups.items():
+        total = 0.0
+        for i, (k, v) in enumerate(sorted(rows), start=1):
+            total += v
+            rank, running = got[(g, k)]
+            assert rank == i and abs(running - total) < 1e-6
