@@ -156,3 +156,24 @@ def test_csv_to_parquet_round_trip(spark, tiny, tmp_path):
     rows = csv_to_parquet(spark, str(tmp_path / "orders"), ORDERS, str(tmp_path / "pq"))
     assert rows == t.orders.count()
     assert multiset(spark.read.parquet(str(tmp_path / "pq"))) == multiset(t.orders)
+
+
+def test_stage_is_retried_once_then_stops(spark):
+    from cartlake.plans.lake import run_stage
+    calls = {"flaky": 0, "broken": 0}
+
+    def flaky():
+        calls["flaky"] += 1
+        if calls["flaky"] == 1:
+            raise OSError("made-up transient failure for the test")
+        return spark.createDataFrame([("t", 1)], "table_name string, row_count long")
+
+    def broken():
+        calls["broken"] += 1
+        raise OSError("made-up permanent failure for the test")
+
+    assert [tuple(r) for r in run_stage(flaky, "flaky").collect()] == [("t", 1)]
+    assert calls["flaky"] == 2
+    with pytest.raises(RuntimeError, match="broken"):
+        run_stage(broken, "broken")
+    assert calls["broken"] == 2
