@@ -22,7 +22,6 @@ from cartlake.plans.reports import build_reports, table_counts
 from cartlake.plans.warehouse import Warehouse
 from cartlake.schemas import EXPORTS, ORDER_LINES, ORDERS
 from cartlake.sources.archive import read_archive_table
-from cartlake.sources.tables import BasketTables
 
 STEMS = list(EXPORTS)
 
@@ -153,14 +152,6 @@ def load_warehouse(wh: Warehouse, sources: dict[str, str]) -> DataFrame:
     return table_counts(wh, WAREHOUSE_TABLES)
 
 
-def load_star_unchanged(wh: Warehouse, t: BasketTables) -> DataFrame:
-    """Load the five warehouse tables straight from raw tables, rows unchanged."""
-    load_dimensions(wh, t.aisles, t.departments, t.products)
-    wh.load_fact("fact_order", t.orders)
-    wh.load_fact("fact_order_product", t.lines)
-    return table_counts(wh, WAREHOUSE_TABLES)
-
-
 def run_stage(stage: Callable[[], DataFrame], name: str, retries: int = 1) -> DataFrame:
     """Run one stage, retrying it ``retries`` times; the last failure propagates."""
     for attempt in range(retries + 1):
