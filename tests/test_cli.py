@@ -15,4 +15,5 @@ def test_lists_every_query(capsys):
 def test_runs_a_query_to_parquet(spark, tiny, tmp_path):
     out = str(tmp_path / "by_dow")
     assert main(["orders_by_dow", tiny, "--out", out]) == 0
-    assert spark.read.parquet(out).count() == 7
+    expected = spark.read.parquet(f"{tiny}/basket_orders.parquet").select("order_dow").distinct()
+    assert spark.read.parquet(out).count() == expected.count()
