@@ -177,3 +177,36 @@ def test_stage_is_retried_once_then_stops(spark):
     with pytest.raises(RuntimeError, match="broken"):
         run_stage(broken, "broken")
     assert calls["broken"] == 2
+
+
+def _archive_from_tables(spark, data_dir, folder):
+    """Zip each table as <stem>.csv inside <stem>.csv.zip, all inside one outer zip."""
+    import zipfile
+    from cartlake.schemas import EXPORTS
+    from cartlake.sources.csv_files import write_csv
+    from cartlake.sources.tables import table_path
+    outer_path = folder / "exports.zip"
+    with zipfile.ZipFile(outer_path, "w") as outer:
+        for stem, (table, _) in EXPORTS.items():
+            out = folder / "csv" / table
+            write_csv(spark.read.parquet(table_path(data_dir, table)).coalesce(1), str(out))
+            part = sorted(glob.glob(str(out / "part-*.csv")))[0]
+            inner_path = folder / f"{stem}.csv.zip"
+            with zipfile.ZipFile(inner_path, "w", zipfile.ZIP_DEFLATED) as inner:
+                inner.write(part, f"{stem}.csv")
+            outer.write(inner_path, f"{stem}.csv.zip")
+    return str(outer_path)
+
+
+def test_full_refresh_rerun_gives_the_same_tables(spark, tiny, tmp_path):
+    from cartlake.plans.lake import refresh_all
+    archive = _archive_from_tables(spark, tiny, tmp_path)
+    wh = scratch_warehouse(spark)
+    lake = str(tmp_path / "lake")
+    first = multiset(refresh_all(spark, archive, lake, wh))
+    facts = multiset(wh.table("fact_order_product"))
+    report = multiset(wh.table("rpt_reordered_percentage"))
+    assert len(first) == 13
+    assert multiset(refresh_all(spark, archive, lake, wh)) == first
+    assert multiset(wh.table("fact_order_product")) == facts
+    assert multiset(wh.table("rpt_reordered_percentage")) == report
