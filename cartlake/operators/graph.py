@@ -69,7 +69,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     Rounds run in batches ending with a checkpoint; iteration stops when no
     node's rank moved by more than ``tolerance`` of its value over a batch,
     which bounds the remaining error far below that (the damped update
-    contracts by ``damping`` per round).
+    shrinks by a factor ``damping`` each round).
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
