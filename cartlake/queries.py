@@ -480,10 +480,10 @@ def sampled_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from cartlake.plans.lake import nullable
     from cartlake.schemas import ORDER_LINES
-    from cartlake.streaming.jobs import stream_files
+    from cartlake.streaming.jobs import stream_table
     schema = nullable(ORDER_LINES)
-    prior = stream_files(spark, data_dir, "order_products_prior.parquet", schema)
-    train = stream_files(spark, data_dir, "order_products_train.parquet", schema)
+    prior = stream_table(spark, data_dir, "order_products_prior", schema)
+    train = stream_table(spark, data_dir, "order_products_train", schema)
     return prior.unionByName(train)
 
 
@@ -498,7 +498,7 @@ def stream_orders_by_dow_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     from cartlake.plans.lake import nullable
     from cartlake.schemas import ORDERS
     from cartlake.streaming import jobs
-    orders = jobs.stream_files(spark, data_dir, "basket_orders.parquet", nullable(ORDERS))
+    orders = jobs.stream_table(spark, data_dir, "basket_orders", nullable(ORDERS))
     return jobs.run_orders_by_dow_hour(orders, *_stream_folders(spark, "stream-dow-hour"))
 
 
