@@ -118,9 +118,10 @@ def test_cart_positions_for_an_order_spread_over_tasks(spark):
         spread = (lines.select(*CART_KEYS).repartitionByRange(*CART_KEYS)
                   .where("order_id = 7").select(F.spark_partition_id()).distinct().count())
         assert spread > 1
-        rows = cart_sequence(lines).collect()
+        # A bound below the giant order's size sends it down the spread path.
+        rows = cart_sequence(lines, max_group_rows=1_000).collect()
         got_t = {(r.from_product_id, r.to_product_id): r.transitions
-                 for r in cart_transitions(lines).collect()}
+                 for r in cart_transitions(lines, max_group_rows=1_000).collect()}
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     by_order: dict = {}
@@ -155,7 +156,12 @@ def test_rank_within_sums_across_tasks(spark):
         assert (df.repartitionByRange("g", "k").where("g = 1")
                 .select(F.spark_partition_id()).distinct().count()) > 1
         got = {(r.g, r.k): (r["rank"], r.running)
-               for r in rank_within(df, "g", ["k"], "v").collect()}
+               for r in rank_within(df, "g", ["k"], "v", max_group_rows=1_000).collect()}
+        plain = {(r.g, r.k): (r["rank"], r.running)
+                 for r in rank_within(df, "g", ["k"], "v").collect()}
+        assert plain.keys() == got.keys()
+        assert all(plain[k][0] == got[k][0] and abs(plain[k][1] - got[k][1]) < 1e-6
+                   for k in got)
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     groups: dict = {}
