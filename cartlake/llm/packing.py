@@ -54,10 +54,9 @@ class WordIds(dict):
         Tokens never cross a single space between two other characters, so a text without
         double white space is the sum of its words.
         """
-        if DOUBLE_SPACE.search(text):
+        if "\0" in text or DOUBLE_SPACE.search(text):
             return array("I", self.encoding.encode_ordinary(text)).tobytes()
-        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0"))
-                        if "\0" not in text else [self.__missing__(text)])
+        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
 
 
 def assign(lengths: list[int], capacity: int = 2048, attention: float = 1 / 4096

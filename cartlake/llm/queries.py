@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm import language_id, quality_classifier
+from cartlake.llm import (embedding_dedup, html_extraction, language_id, packing,
+                          quality_classifier, quality_rules, secret_scan,
+                          source_mixing)
 from cartlake.llm.tables import is_held_out, read
 
 
@@ -25,3 +27,48 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality_classifier.score(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def filter_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether the rules keep it."""
+    ruled = quality_rules.apply_rules(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return ruled.select("doc_id", *quality_rules.MEASURES, "base_failed", "kept")
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts per kind, and where they are."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = secret_scan.scan(docs, keep_text=False)
+    strong = F.filter("secrets", lambda s: s["kind"] < secret_scan.STRONG)
+    counts = [secret_scan.count_kind(F.col("secrets"), kind).alias(f"n_{kind}")
+              for kind in secret_scan.KINDS[:secret_scan.STRONG]]
+    return found.select("doc_id", *counts,
+                        F.sha2(secret_scan.span_text(strong), 256).alias("base_sha256"),
+                        secret_scan.span_text(F.col("secrets")).alias("spans"))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as often as its source's target weight asks, dealt over mixed blocks."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return source_mixing.mix(docs).drop("text")
+
+
+def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in training sequences of at most 2,048 tokens."""
+    pieces = packing.pack(read(spark, data_dir, "documents"), packing.default_ranks_file())
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long")
+                         .alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = html_extraction.extract(pages, html_extraction.fit(pages))
+    return extracted.select("page_id", "url", "text",
+                            F.char_length("text").cast("long").alias("n_chars"))
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near duplicates of every embedding: number of links, component, and whether it stays."""
+    return embedding_dedup.near_duplicates(read(spark, data_dir, "embeddings"))

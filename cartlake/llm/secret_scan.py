@@ -78,6 +78,10 @@ def _apart(weak: list, strong: list) -> list:
     return out
 
 
+def count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def span_text(spans: Column) -> Column:
     """``kind:start:end`` of every finding, joined by commas."""
     kinds = F.array(*[F.lit(k) for k in KINDS])
