@@ -45,3 +45,28 @@ def sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
         edges = np.column_stack([starts[full], ends[full]]).ravel()
         out[full] = np.add.reduceat(np.append(values, 0), edges)[::2]
     return out
+
+
+# Odd base of the words' hashes, and its inverse modulo 2**64.
+WORD_BASE = 0x5851F42D4C957F2D
+WORD_INVERSE = pow(WORD_BASE, -1, 1 << 64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, dtype=np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, position) of every word: bytes other than white space and padding.
+
+    The hashes are differences of one running polynomial over all bytes, so that no word is
+    handled by itself.
+    """
+    inside = (data > 32) | ((data > 13) & (data < 32)) | ((data > 0) & (data < 9))
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
+    begin, end = edges[::2], edges[1::2]
+    running = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(data * _powers(WORD_BASE, len(data)), dtype=np.uint64, out=running[1:])
+    return (running[end] - running[begin]) * _powers(WORD_INVERSE, len(data) + 1)[begin], begin

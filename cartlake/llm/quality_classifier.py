@@ -21,28 +21,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.byte_batches import byte_groups, sums
+from cartlake.llm.byte_batches import byte_groups, sums, word_hashes
 from cartlake.llm.tables import replace_column
 
 HASH_BITS = 17
 GRAMS = (3, 5)
-# Odd multipliers of the hashes: one of words, one of byte runs (64-bit golden ratio).
-WORD_BASE = 0x5851F42D4C957F2D
+# Odd multiplier of the hashes (64-bit golden ratio).
 SPREAD = 0x9E3779B97F4A7C15
 PAD = max(GRAMS) - 1
 # Window of each kind of feature: byte runs, single words, pairs of words.
 WINDOWS = (*GRAMS, 1, 2)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-WORD_INVERSE = pow(WORD_BASE, -1, 1 << 64)
-
-
 def _bucket(codes: np.ndarray, kind: int) -> np.ndarray:
     """Hash codes into the part of the vector table that belongs to their kind."""
     return ((codes * np.uint64(SPREAD)) >> np.uint64(64 - HASH_BITS)).astype(np.int32) + (
@@ -50,11 +40,7 @@ def _bucket(codes: np.ndarray, kind: int) -> np.ndarray:
 
 
 def features(data: np.ndarray) -> list[tuple[np.ndarray, np.ndarray | None]]:
-    """(buckets, positions) of the features that start in ``data``; None: every position.
-
-    The words' hashes are differences of one running polynomial over all bytes, so that no
-    word is handled by itself.
-    """
+    """(buckets, positions) of the features that start in ``data``; None: every position."""
     out: list[tuple[np.ndarray, np.ndarray | None]] = []
     wide = data.astype(np.uint64)
     for kind, n in enumerate(GRAMS):
@@ -62,12 +48,7 @@ def features(data: np.ndarray) -> list[tuple[np.ndarray, np.ndarray | None]]:
         for k in range(1, n):
             code = (code << np.uint64(8)) | wide[k: len(wide) - n + 1 + k]
         out.append((_bucket(code, kind), None))
-    inside = (data > 32) | ((data > 13) & (data < 32)) | ((data > 0) & (data < 9))
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
-    begin, end = edges[::2], edges[1::2]
-    running = np.concatenate([np.zeros(1, np.uint64),
-                              np.cumsum(wide * _powers(WORD_BASE, len(wide)), dtype=np.uint64)])
-    word = (running[end] - running[begin]) * _powers(WORD_INVERSE, len(wide) + 1)[begin]
+    word, begin = word_hashes(data)
     out.append((_bucket(word ^ (word >> np.uint64(29)), len(GRAMS)), begin))
     step = np.diff(word, prepend=np.uint64(0))
     out.append((_bucket(step ^ (step >> np.uint64(29)), len(GRAMS) + 1), begin))

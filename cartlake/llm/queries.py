@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm import (embedding_dedup, html_extraction, language_id, packing,
+from cartlake.llm import (embedding_dedup, html_extraction, jaccard_join, language_id, packing,
                           quality_classifier, quality_rules, secret_scan,
                           source_mixing)
 from cartlake.llm.tables import is_held_out, read
@@ -72,3 +72,8 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near duplicates of every embedding: number of links, component, and whether it stays."""
     return embedding_dedup.near_duplicates(read(spark, data_dir, "embeddings"))
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every document's shingle set, and the component of similar documents it is in."""
+    return jaccard_join.with_components(read(spark, data_dir, "documents"))
