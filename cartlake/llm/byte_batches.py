@@ -52,7 +52,7 @@ WORD_BASE = 0x5851F42D4C957F2D
 WORD_INVERSE = pow(WORD_BASE, -1, 1 << 64)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
@@ -68,5 +68,5 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
     begin, end = edges[::2], edges[1::2]
     running = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(data * _powers(WORD_BASE, len(data)), dtype=np.uint64, out=running[1:])
-    return (running[end] - running[begin]) * _powers(WORD_INVERSE, len(data) + 1)[begin], begin
+    np.cumsum(data * powers(WORD_BASE, len(data)), dtype=np.uint64, out=running[1:])
+    return (running[end] - running[begin]) * powers(WORD_INVERSE, len(data) + 1)[begin], begin

@@ -23,11 +23,9 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.components import components
 from cartlake.llm.shingle_sets import bands, shingle_sets, signatures, sketch
+from cartlake.llm.tables import small_side
 from cartlake.session import checkpoint_root
 
-# Up to this many ids are sent to all tasks to select their documents; more are joined.
-BROADCAST_IDS = 2_000_000
-
 
 @F.pandas_udf("long")
 def n_shingles(texts: pd.Series) -> pd.Series:
@@ -51,9 +49,7 @@ def _described(texts: pd.Series) -> pd.DataFrame:
 
 def _describe(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """(id, members, own, sketches) of the documents with these ids."""
-    ids = ids.distinct().checkpoint()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = small_side(ids.distinct().checkpoint())
     return (docs.join(ids, "id", "left_semi").withColumn("d", _described("text"))
             .select("id", "d.*").dropDuplicates(["id"]).checkpoint())
 

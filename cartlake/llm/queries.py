@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm import (embedding_dedup, html_extraction, jaccard_join, language_id, packing,
-                          quality_classifier, quality_rules, secret_scan,
-                          source_mixing)
+                          quality_classifier, quality_rules, secret_scan, source_mixing,
+                          substring_dedup)
 from cartlake.llm.tables import is_held_out, read
 
 
@@ -77,3 +77,10 @@ def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of every document's shingle set, and the component of similar documents it is in."""
     return jaccard_join.with_components(read(spark, data_dir, "documents"))
+
+
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps once strings that occur earlier in the corpus are removed."""
+    found = substring_dedup.remove_repeats(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                        F.sha2("kept", 256).alias("kept_sha256"))

@@ -24,7 +24,7 @@ SEGMENT_MEMBERS = (3.0, 6.0)
 LONE_MEMBER_COST = 4.0
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -39,19 +39,19 @@ def shingle_sets(texts) -> Iterator[np.ndarray]:
     for _, data, starts, ends in byte_groups(texts, pad=1):
         data = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
         words, begin = word_hashes(data)
-        words = _mix(words)
+        words = mix(words)
         first, last = np.searchsorted(begin, starts), np.searchsorted(begin, ends)
         whole = np.zeros(max(0, len(words) - SHINGLE + 1), dtype=np.uint64)
         for k in range(SHINGLE):
             whole = whole * np.uint64(0x9E3779B97F4A7C15) + words[k: len(words) - SHINGLE + 1 + k]
-        whole = _mix(whole)
+        whole = mix(whole)
         for a, b in zip(first.tolist(), last.tolist()):
             if b - a >= SHINGLE:
                 yield np.unique(whole[a: b - SHINGLE + 1])
             elif b > a:
                 short = np.uint64(b - a)
                 for word in words[a:b]:
-                    short = _mix(np.array([short], np.uint64) + word)[0]
+                    short = mix(np.array([short], np.uint64) + word)[0]
                 yield np.array([short], dtype=np.uint64)
             else:
                 yield np.zeros(0, dtype=np.uint64)
@@ -107,18 +107,18 @@ def _segment_signatures(members: np.ndarray, band: int, differ: int) -> np.ndarr
     sizes = np.diff(starts, append=len(members))
     enough = np.flatnonzero(np.cumsum(sizes > deletions) >= needed)
     last = enough[0] + 1 if len(enough) else len(starts)
-    values = _mix(members)
+    values = mix(members)
     held = np.add.reduceat(values, starts)[:last]
-    salt = _mix(place[starts[:last]] + np.uint64(band << 40) + np.uint64(1))
-    out = [_mix(held + salt)]
+    salt = mix(place[starts[:last]] + np.uint64(band << 40) + np.uint64(1))
+    out = [mix(held + salt)]
     if deletions:
         own = np.repeat(np.arange(last), sizes[:last])
         rest = (held[own] - values[: len(own)])[sizes[own] > 1]
-        out.append(_mix(rest + salt[own][sizes[own] > 1]))
+        out.append(mix(rest + salt[own][sizes[own] > 1]))
     if not len(enough):
         # Two sets with too few filled segments are still sure to share one of their
         # n - ceil(0.8 n) + 1 smallest members.
-        out.append(_mix(members[: len(members) // 5 + 1] + np.uint64(band + 7)))
+        out.append(mix(members[: len(members) // 5 + 1] + np.uint64(band + 7)))
     signed = np.concatenate(out)
     return (signed & ~np.uint64(255)) | np.uint64(band)
 
@@ -129,7 +129,7 @@ def sketch(members: np.ndarray, band: int) -> np.ndarray:
     The sketches of two sets differ in no more bits than the sets in members.
     """
     words = int(bands()[band]) // 64 + 2
-    bins = ((_mix(members + np.uint64(3)) >> np.uint64(32)) * np.uint64(64 * words)
+    bins = ((mix(members + np.uint64(3)) >> np.uint64(32)) * np.uint64(64 * words)
             ) >> np.uint64(32)
     odd = (np.bincount(bins.astype(np.int64), minlength=64 * words) & 1).astype(np.uint8)
     return np.packbits(odd).view(np.int64)

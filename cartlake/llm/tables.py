@@ -25,3 +25,12 @@ def replace_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a result column, replacing any input column whose name equals it in any case."""
     clash = [c for c in df.columns if c.lower() == name.lower()]
     return df.withColumn("_result", value).drop(*clash).withColumnRenamed("_result", name)
+
+
+# Up to this many rows a table of ids is sent to all tasks; a larger one is joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Ask for a broadcast if a count proves that the (already stored) table is small."""
+    return F.broadcast(df) if df.count() <= rows else df
