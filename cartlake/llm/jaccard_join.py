@@ -20,24 +20,29 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from cartlake.llm.components import components
 from cartlake.llm.shingle_sets import bands, shingle_sets, signatures, sketch
 from cartlake.llm.tables import small_side
 from cartlake.session import checkpoint_root
 
+LONGS = ArrayType(LongType())
+DESCRIPTION = (StructType().add("members", LONGS).add("own", IntegerType())
+               .add("sketches", ArrayType(LONGS)))
 
-@F.pandas_udf("long")
+
+@F.pandas_udf(LongType())
 def n_shingles(texts: pd.Series) -> pd.Series:
     return pd.Series([len(s) for s in shingle_sets(texts)], dtype="int64")
 
 
-@F.pandas_udf("array<long>")
+@F.pandas_udf(LONGS)
 def _signatures(texts: pd.Series) -> pd.Series:
     return pd.Series([signatures(s) for s in shingle_sets(texts)], dtype=object)
 
 
-@F.pandas_udf("members array<long>, own int, sketches array<array<long>>")
+@F.pandas_udf(DESCRIPTION)
 def _described(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for members in shingle_sets(texts):

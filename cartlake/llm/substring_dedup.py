@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
 from cartlake.llm.byte_batches import WORD_BASE, WORD_INVERSE, byte_groups, powers
 from cartlake.llm.shingle_sets import mix
@@ -35,6 +36,9 @@ ANCHOR = 40
 POSITION_BITS = 30
 BATCH_BYTES = 1 << 21
 SHARD_BYTES = 1 << 19
+SPAN = StructType().add("start", IntegerType()).add("stop", IntegerType())
+KEPT = (StructType().add("kept", BinaryType()).add("n_removed", LongType())
+        .add("n_spans", LongType()))
 
 
 def contexts(texts, length: int = LENGTH, anchor: int = ANCHOR):
@@ -80,7 +84,7 @@ def _context_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "start": start.astype(np.int32), "stop": stop.astype(np.int32)})
 
 
-@F.pandas_udf("array<binary>")
+@F.pandas_udf(ArrayType(BinaryType()))
 def _cut(texts: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
     """The bytes of some spans of each text."""
     out = []
@@ -138,7 +142,7 @@ def repeated_parts(rows: pd.DataFrame, length: int = LENGTH) -> pd.DataFrame:
                          "stop": (start[stop] + length).astype(np.int32)})
 
 
-@F.pandas_udf("array<struct<start:int,stop:int>>")
+@F.pandas_udf(ArrayType(SPAN))
 def _union(spans: pd.Series) -> pd.Series:
     out = []
     for own in spans:
@@ -181,7 +185,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             .select("doc_id", _union("s").alias("spans")))
 
 
-@F.pandas_udf("kept binary, n_removed long, n_spans long")
+@F.pandas_udf(KEPT)
 def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
     for text, own in zip(texts, spans):
