@@ -14,11 +14,9 @@ document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
@@ -28,8 +26,8 @@ from cartlake.llm.tables import small_side
 from cartlake.session import checkpoint_root
 
 LONGS = ArrayType(LongType())
-DESCRIPTION = (StructType().add("members", LONGS).add("own", IntegerType())
-               .add("sketches", ArrayType(LONGS)))
+SKETCHES = (StructType().add("n", IntegerType()).add("band", IntegerType())
+            .add("sketches", ArrayType(LONGS)))
 
 
 @F.pandas_udf(LongType())
@@ -42,25 +40,47 @@ def _signatures(texts: pd.Series) -> pd.Series:
     return pd.Series([signatures(s) for s in shingle_sets(texts)], dtype=object)
 
 
-@F.pandas_udf(DESCRIPTION)
-def _described(texts: pd.Series) -> pd.DataFrame:
+@F.pandas_udf(LONGS)
+def _members(texts: pd.Series) -> pd.Series:
+    return pd.Series([s.view(np.int64) for s in shingle_sets(texts)], dtype=object)
+
+
+@F.pandas_udf(SKETCHES)
+def _sketches(texts: pd.Series) -> pd.DataFrame:
+    """The set's size and band, and its sketches for that band and for the one below."""
     rows = []
     for members in shingle_sets(texts):
-        own = int(np.searchsorted(bands(), len(members), side="right")) - 1
-        rows.append((members.view(np.int64), own,
-                     [sketch(members, b) for b in (own, own - 1) if b >= 0]))
-    return pd.DataFrame(rows, columns=["members", "own", "sketches"])
+        band = int(np.searchsorted(bands(), len(members), side="right")) - 1
+        rows.append((len(members), band,
+                     [sketch(members, b) for b in (band, band - 1) if b >= 0]))
+    return pd.DataFrame(rows, columns=["n", "band", "sketches"])
 
 
-def _describe(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """(id, members, own, sketches) of the documents with these ids."""
-    ids = small_side(ids.distinct().checkpoint())
-    return (docs.join(ids, "id", "left_semi").withColumn("d", _described("text"))
-            .select("id", "d.*").dropDuplicates(["id"]).checkpoint())
+def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with these ids."""
+    return docs.join(small_side(ids.distinct().checkpoint()), "id", "left_semi")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar enough."""
+def _may_be_similar(x: str, y: str) -> Column:
+    """False for sketched rows whose sizes or sketches differ too much to be similar.
+
+    Both rows have a sketch for the smaller of their bands.
+    """
+    low = F.least(f"{x}.band", f"{y}.band")
+    differ = F.aggregate(
+        F.zip_with(F.get(f"{x}.sketches", F.col(f"{x}.band") - low),
+                   F.get(f"{y}.sketches", F.col(f"{y}.band") - low),
+                   lambda p, q: F.bit_count(p.bitwiseXOR(q))),
+        F.lit(0), lambda total, n: total + n)
+    return ((5 * F.least(f"{x}.n", f"{y}.n") >= 4 * F.greatest(f"{x}.n", f"{y}.n"))
+            & (9 * differ <= F.col(f"{x}.n") + F.col(f"{y}.n")))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough."""
+    pairs = pairs.checkpoint()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    sets = _chosen(docs, ids).select("id", _members("text").alias("members"))
     first = sets.select(F.col("id").alias("a"), F.col("members").alias("x"))
     second = sets.select(F.col("id").alias("b"), F.col("members").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
@@ -78,13 +98,16 @@ def similar_components(docs: DataFrame) -> DataFrame:
               .withColumn("last", F.max("id").over(group))
               .where("first < last").select("signature", "id", "first").checkpoint())
 
-    best = (shared.where("first < id").groupBy("first", "id").count()
-            .groupBy(F.col("id").alias("b"))
-            .agg(F.max(F.struct("count", -F.col("first"))).alias("best"))
-            .select((-F.col("best.col2")).alias("a"), "b"))
-    best = best.checkpoint()
-    ends = best.select(F.col("a").alias("id")).unionByName(best.select(F.col("b").alias("id")))
-    links = _verified(best, _describe(docs, ends)).checkpoint()
+    sketched = (_chosen(docs, shared.select("id")).withColumn("s", _sketches("text"))
+                .select("id", "s.*").checkpoint())
+
+    best = (shared.where("first < id").groupBy("first", "id").count().groupBy("id")
+            .agg(F.max(F.struct("count", (-F.col("first")).alias("first"))).alias("best"))
+            .select((-F.col("best.first")).alias("a"), F.col("id").alias("b")))
+    best = (best.join(sketched.alias("x"), F.col("a") == F.col("x.id"))
+            .join(sketched.alias("y"), F.col("b") == F.col("y.id"))
+            .where(_may_be_similar("x", "y")).select("a", "b"))
+    links = _verified(best, docs).checkpoint()
 
     joined = components(links)
     placed = (shared.select("signature", "id").join(joined, "id", "left")
@@ -92,25 +115,12 @@ def similar_components(docs: DataFrame) -> DataFrame:
     mixed = (placed.groupBy("signature").agg(F.min("component_id").alias("low"),
                                              F.max("component_id").alias("high"))
              .where("low < high").select("signature"))
-    open_ = placed.join(mixed, "signature").distinct().checkpoint()
-    if not open_.take(1):
-        return joined
-    sets = _describe(docs, open_.select("id"))
-    # The band of a signature is its low byte; a document has a sketch for each of its bands.
-    sketched = open_.join(sets.select("id", "own", "sketches", F.size("members").alias("n")), "id")
-    band = F.col("signature").bitwiseAND(255)
-    sketched = sketched.select("signature", "id", "component_id", "n", F.get(
-        "sketches", (F.col("own") - band).cast("int")).alias("bits"))
-    differ = F.aggregate(F.zip_with("x.bits", "y.bits", lambda p, q: F.bit_count(p.bitwiseXOR(q))),
-                         F.lit(0), lambda total, n: total + n)
-    across = (sketched.alias("x").join(sketched.alias("y"), (
+    left = placed.join(mixed, "signature").distinct().join(sketched, "id")
+    across = (left.alias("x").join(left.alias("y"), (
         F.col("x.signature") == F.col("y.signature")) & (F.col("x.id") < F.col("y.id"))
-        & (F.col("x.component_id") != F.col("y.component_id"))
-        & (5 * F.least("x.n", "y.n") >= 4 * F.greatest("x.n", "y.n"))
-        & (9 * differ <= F.col("x.n") + F.col("y.n")))
+        & (F.col("x.component_id") != F.col("y.component_id")) & _may_be_similar("x", "y"))
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    more = _verified(across, sets)
-    return components(links.unionByName(more))
+    return components(links.unionByName(_verified(across, docs)))
 
 
 def with_components(docs: DataFrame) -> DataFrame:
