@@ -34,8 +34,8 @@ from cartlake.session import checkpoint_root
 LENGTH = 100
 ANCHOR = 40
 POSITION_BITS = 30
-BATCH_BYTES = 1 << 21
-SHARD_BYTES = 1 << 19
+BATCH_BYTES = 1 << 18
+SHARD_BYTES = 1 << 16
 SPAN = StructType().add("start", IntegerType()).add("stop", IntegerType())
 KEPT = (StructType().add("kept", BinaryType()).add("n_removed", LongType())
         .add("n_spans", LongType()))
@@ -173,7 +173,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
               .checkpoint())
     wanted = (shared.where("not later").groupBy("doc_id")
               .agg(F.collect_list(F.struct("start", "stop", "key")).alias("parts")).checkpoint())
-    pieces = (docs.join(small_side(wanted), "doc_id")
+    pieces = (docs.join(small_side(wanted, F.size("parts")), "doc_id")
               .withColumn("bytes", _cut("text", "parts.start", "parts.stop"))
               .select("doc_id", F.explode(F.arrays_zip("parts", "bytes")).alias("p"))
               .select(F.col("p.parts.key").alias("key"), "doc_id",
@@ -202,7 +202,7 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, kept, n_removed, n_spans): each document's bytes without the repeats."""
-    spans = small_side(repeated_spans(docs).checkpoint())
+    spans = small_side(repeated_spans(docs).checkpoint(), F.size("spans"))
     return (docs.select("doc_id", "text").join(spans, "doc_id", "left")
             .withColumn("found", _without("text", "spans"))
             .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")

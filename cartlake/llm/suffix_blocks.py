@@ -25,26 +25,27 @@ def repeated_blocks(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, n
     """(start, block) of every rotation of the joined shards; equal blocks share ``depth`` bytes.
 
     Each shard is sorted alone.  The merged order starts as one shard after the other.  One
-    step of refinement reads the merged transform, in which every rotation is preceded by one
-    byte, and sorts the shard numbers by that byte: the order is then right for one byte more.
-    A block splits where the preceding byte or the block it came from changes, which gives the
-    common prefixes.  No suffix is compared again.
+    step of refinement reads the merged transform, in which every rotation is preceded by two
+    bytes, and sorts the shard numbers by these: the order is then right for two bytes more.
+    A block splits where the preceding bytes or the block they came from change, which gives
+    the common prefixes.  No suffix is compared again.  ``depth`` is even.
     """
     orders = [sort_rotations(s) for s in shards]
-    before = np.concatenate([np.roll(s, 1)[o] for s, o in zip(shards, orders)])
+    before = np.concatenate([(np.roll(s, 2).astype(np.uint16) << 8 | np.roll(s, 1))[o]
+                             for s, o in zip(shards, orders)])
     offsets = np.concatenate([[0], np.cumsum([len(s) for s in shards])])
     source = np.repeat(np.arange(len(shards), dtype=np.uint8), np.diff(offsets))
     block = np.zeros(len(source), dtype=np.int32)
     # Where the transforms' entries stand in the merged order: shard by shard, each in its order.
     place = np.arange(len(source))
-    for _ in range(depth):
-        merged = np.empty(len(source), dtype=np.uint8)
+    for _ in range(depth // 2):
+        merged = np.empty(len(source), dtype=np.uint16)
         merged[place] = before
         order = np.argsort(merged, kind="stable")
-        source, byte, old = source[order], merged[order], block[order]
+        source, pair, old = source[order], merged[order], block[order]
         split = np.empty(len(source), dtype=bool)
         split[0] = False
-        split[1:] = (byte[1:] != byte[:-1]) | (old[1:] != old[:-1])
+        split[1:] = (pair[1:] != pair[:-1]) | (old[1:] != old[:-1])
         block = np.cumsum(split, dtype=np.int32)
         place = np.argsort(source, kind="stable")
     starts = np.empty(len(source), dtype=np.int64)

@@ -27,10 +27,11 @@ def replace_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn("_result", value).drop(*clash).withColumnRenamed("_result", name)
 
 
-# Up to this many rows a table of ids is sent to all tasks; a larger one is joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
+# Up to this many values a table is sent to all tasks; a larger one is joined by a shuffle.
+BROADCAST_VALUES = 2_000_000
 
 
-def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Ask for a broadcast if a count proves that the (already stored) table is small."""
-    return F.broadcast(df) if df.count() <= rows else df
+def small_side(df: DataFrame, values: Column | int = 1) -> DataFrame:
+    """Ask for a broadcast if a count of its values proves that the stored table is small."""
+    total = df.agg(F.sum(F.lit(values) if isinstance(values, int) else values)).first()[0] or 0
+    return F.broadcast(df) if total <= BROADCAST_VALUES else df
