@@ -93,7 +93,7 @@ def default_rules() -> dict[str, Column]:
     capitals = F.regexp_count("text", F.lit(r"\p{Lu}"))
     return {
         "symbols": F.col("n_symbols") > 0.1 * words,
-        "word_length": ~(F.col("word_chars") / words).between(2, 15),
+        "word_length": ~F.col("word_chars").between(2 * words, 15 * words),
         "repeated_lines": F.col("n_dup_lines") > 0.3 * F.size(F.split("text", "\n")),
         "capitals": capitals > 0.5 * letters,
         "few_letters": letters < 0.6 * F.col("word_chars"),

@@ -43,7 +43,7 @@ def shingle_sets(texts) -> Iterator[np.ndarray]:
         first, last = np.searchsorted(begin, starts), np.searchsorted(begin, ends)
         whole = np.zeros(max(0, len(words) - SHINGLE + 1), dtype=np.uint64)
         for k in range(SHINGLE):
-            whole = whole * np.uint64(0x9E3779B97F4A7C15) + words[k: len(words) - SHINGLE + 1 + k]
+            whole = whole * np.uint64(0x9E3779B97F4A7C15) + words[k: k + len(whole)]
         whole = mix(whole)
         for a, b in zip(first.tolist(), last.tolist()):
             if b - a >= SHINGLE:
