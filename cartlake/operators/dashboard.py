@@ -29,48 +29,6 @@ ORDERS_BY_DOW_HOUR_SQL = """
 SELECT order_dow, order_hour_of_day, count(DISTINCT order_id) AS num_orders
 FROM basket_orders GROUP BY order_dow, order_hour_of_day
 """
-_STAR_LINES = f"""
-SELECT op.order_id, op.product_id, a.aisle_id, a.aisle, d.department_id, d.department
-FROM {LINES} op
-JOIN basket_orders o ON op.order_id = o.order_id
-JOIN products p ON op.product_id = p.product_id
-JOIN aisles a ON p.aisle_id = a.aisle_id
-JOIN departments d ON d.department_id = p.department_id
-"""
-ORDERS_BY_DEPARTMENT_SQL = f"""
-SELECT department_id, department, count(DISTINCT order_id) AS num_orders,
-       count(DISTINCT (order_id, product_id)) AS num_order_products
-FROM ({_STAR_LINES}) GROUP BY department_id, department
-"""
-ORDERS_BY_AISLE_SQL = f"""
-SELECT aisle_id, aisle, count(DISTINCT order_id) AS num_orders,
-       count(DISTINCT (order_id, product_id)) AS num_order_products
-FROM ({_STAR_LINES}) GROUP BY aisle_id, aisle
-"""
-
-
-def _rpt_sql():
-    from cartlake.operators.reports import RPT_REORDERED_PERCENTAGE_SQL
-    return RPT_REORDERED_PERCENTAGE_SQL
-
-
-AVG_REORDER_RATE_SQL = f"""
-SELECT (SELECT round(avg(reordered) * 100, 2) FROM {LINES}) AS line_weighted_pct,
-       (SELECT round(avg(reordered_percentage), 2) FROM ({_rpt_sql()})) AS product_mean_pct
-"""
-TOP_PRODUCTS_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY num_of_order DESC, product_id, product_name NULLS FIRST)
-            AS INTEGER) AS rank,
-       product_id, product_name, num_of_order, reordered_percentage
-FROM ({_rpt_sql()})
-ORDER BY num_of_order DESC, product_id, product_name NULLS FIRST
-LIMIT 10
-"""
-DASHBOARD_SUMMARY_SQL = f"""
-SELECT t.total_orders, u.total_users, r.line_weighted_pct, r.product_mean_pct
-FROM ({TOTAL_ORDERS_SQL}) t, ({TOTAL_USERS_SQL}) u, ({AVG_REORDER_RATE_SQL}) r
-"""
-
 
 def total_orders(orders: DataFrame) -> DataFrame:
     return orders.agg(F.count_distinct("order_id").alias("total_orders"))

@@ -79,11 +79,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
                    .select("src", "dst", (F.col("n") / F.col("w")).alias("p"))
                    .repartition("src").cache())
     n_nodes = out_weight.count()
+    if n_nodes == 0:
+        transitions.unpersist()
+        return out_weight.select(F.col("src").alias("product_id"), F.col("w").cast("double")
+                                 .alias("score"))
     teleport = (1.0 - damping) / n_nodes
     ranks = out_weight.select(F.col("src").alias("node"),
                               F.lit(1.0 / n_nodes).alias("rank")).checkpoint()
-    done = 0
-    while done < max_rounds:
+    done, moved = 0, float("inf")
+    while moved >= tolerance:
+        if done >= max_rounds:
+            raise RuntimeError(f"ranks still move by {moved:g} after {done} rounds")
         previous = ranks
         for _ in range(CHECKPOINT_EVERY):
             ranks = (transitions.join(ranks.withColumnRenamed("node", "src"), "src")
@@ -94,8 +100,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
         ranks = ranks.checkpoint()
         moved = (ranks.join(previous.withColumnRenamed("rank", "old"), "node")
                  .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0])
-        if moved < tolerance:
-            break
     transitions.unpersist()
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select(F.col("node").alias("product_id"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions import percent
 from cartlake.operators.star import (order_attrs, order_product_pairs, product_aisles,
-                                     product_departments, small)
+                                     product_departments)
 
 LINES = "(SELECT * FROM order_products_prior UNION ALL SELECT * FROM order_products_train)"
 _PD = """(SELECT DISTINCT p.product_id, p.department_id FROM products p
@@ -232,7 +232,7 @@ def category_reorder_rate(lines: DataFrame, products: DataFrame, labels: DataFra
     mapping = (product_departments(products, labels) if key == "department_id"
                else product_aisles(products, labels))
     return (lines_per_product(lines).join(mapping, "product_id")
-            .join(small(labels.select(key, label)), key)
+            .join(labels.select(key, label), key)
             .groupBy(key, label)
             .agg(F.sum("lines").alias("lines"),
                  F.sum("reordered_lines").cast("bigint").alias("reordered_lines"))

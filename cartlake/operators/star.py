@@ -1,9 +1,8 @@
 """Star-schema building blocks shared by the reports and analytics.
 
-Two dimensions are fixed in size (19 departments, 109 aisles), so they are
-broadcast after a bounded check of their size.  Products grow with the data,
-so their joins are left to the planner: a broadcast while the table is under
-the size threshold, a sort-merge join with adaptive skew splitting beyond it.
+Joins to dimensions are left to the planner: a broadcast while the table is
+under Spark's size threshold, as aisles and departments always are, and a
+sort-merge join with adaptive skew splitting beyond it.
 """
 
 from __future__ import annotations
@@ -11,21 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast by hint.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``limit`` rows.
-
-    The check reads at most ``limit + 1`` rows, so it stays cheap even when the
-    bound is broken; a larger table is joined the ordinary way.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def order_attrs(orders: DataFrame, *cols: str) -> DataFrame:
     """Distinct (order_id, cols...) rows: what basket_orders says about each order.
 
@@ -37,8 +21,8 @@ def order_attrs(orders: DataFrame, *cols: str) -> DataFrame:
 
 def product_departments(products: DataFrame, departments: DataFrame) -> DataFrame:
     """Distinct (product_id, department_id) for known, non-null departments."""
-    known = small(departments.select("department_id").where(F.col("department_id").isNotNull())
-                  .distinct())
+    known = (departments.select("department_id").where(F.col("department_id").isNotNull())
+             .distinct())
     return (products.select("product_id", "department_id")
             .where(F.col("product_id").isNotNull() & F.col("department_id").isNotNull())
             .distinct()
@@ -47,7 +31,7 @@ def product_departments(products: DataFrame, departments: DataFrame) -> DataFram
 
 def product_aisles(products: DataFrame, aisles: DataFrame) -> DataFrame:
     """Distinct (product_id, aisle_id) for known, non-null aisles."""
-    known = small(aisles.select("aisle_id").where(F.col("aisle_id").isNotNull()).distinct())
+    known = aisles.select("aisle_id").where(F.col("aisle_id").isNotNull()).distinct()
     return (products.select("product_id", "aisle_id")
             .where(F.col("product_id").isNotNull() & F.col("aisle_id").isNotNull())
             .distinct()
@@ -61,8 +45,8 @@ def product_labels(products: DataFrame, aisles: DataFrame, departments: DataFram
     with two names (or two aisles) keeps one row per distinct label.
     """
     return (products.select("product_id", "product_name", "aisle_id", "department_id")
-            .join(small(aisles.select("aisle_id", "aisle")), "aisle_id")
-            .join(small(departments.select("department_id", "department")), "department_id")
+            .join(aisles.select("aisle_id", "aisle"), "aisle_id")
+            .join(departments.select("department_id", "department"), "department_id")
             .select("product_id", "product_name", "aisle", "aisle_id", "department",
                     "department_id")
             .distinct())

@@ -143,12 +143,14 @@ def register_staging(wh: Warehouse, sources: dict[str, str]) -> tuple[DataFrame,
 def load_warehouse(wh: Warehouse, sources: dict[str, str]) -> DataFrame:
     """Daily full refresh of the star schema from the raw tables at ``sources``."""
     spark = wh.spark
+    stg_order, stg_lines = register_staging(wh, sources)
+    # Both facts are checked before any table changes.
+    orders, lines = wh.typed("fact_order", stg_order), wh.typed("fact_order_product", stg_lines)
     load_dimensions(wh, spark.read.parquet(sources["aisles"]),
                     spark.read.parquet(sources["departments"]),
                     spark.read.parquet(sources["products"]))
-    stg_order, stg_lines = register_staging(wh, sources)
-    load_fact_order(wh, stg_order)
-    load_fact_order_product(wh, stg_lines)
+    wh.write_fact("fact_order", orders)
+    wh.write_fact("fact_order_product", lines)
     return table_counts(wh, WAREHOUSE_TABLES)
 
 

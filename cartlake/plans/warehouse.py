@@ -11,15 +11,14 @@ Layout
 * Raw files are exposed as staging views over the lake files, without copying.
 
 A load checks the required columns before it writes, so a load with a null
-in one of them fails and leaves the previous tables as they were.  Fact
-writes are static overwrites of the whole table, so a reload never doubles
-rows and never leaves a stale bucket behind, whatever the session's
-partition-overwrite setting is.
+in one of them fails and leaves the previous tables as they were.  It writes
+to a new folder and switches the table to it at the end, so a reload never
+doubles rows and a stopped load leaves the old ones.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +60,21 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def new_folder(self, table: str) -> str:
+        """A folder of its own for each load of a table.
+
+        A load writes beside the rows that readers see and then switches the table to the new
+        folder, so a stopped load changes nothing and its files never hinder the next one.
+        """
+        return f"{self.location}/{table}/load-{uuid.uuid4().hex[:12]}"
+
     # -- dimensions and reports -------------------------------------------------
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Create the table if needed and replace all of its rows with ``df``."""
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+        path = self.new_folder(table)
+        df.write.parquet(path)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.catalog.createTable(f"{self.database}.{table}", path, "parquet")
         return self.table(table)
 
     # -- staging ------------------------------------------------------------------
@@ -86,20 +96,23 @@ class Warehouse:
         return self.table(view)
 
     # -- facts --------------------------------------------------------------------
-    def create_fact(self, fact: str) -> None:
+    def create_fact(self, fact: str, location: str | None = None) -> None:
         """Create the fact's store (declared schema plus bucket) and reader view if absent."""
         schema, _, _ = FACTS[fact]
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(fact + '_store')} "
-                       f"({cols}, bucket BIGINT) USING parquet PARTITIONED BY (bucket)")
+                       f"({cols}, bucket BIGINT) USING parquet PARTITIONED BY (bucket) "
+                       f"LOCATION '{location or self.new_folder(fact + '_store')}'")
         declared = ", ".join(f"`{f.name}`" for f in schema)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(fact)} AS "
                        f"SELECT {declared} FROM {self.name(fact + '_store')}")
 
     def truncate(self, table: str) -> None:
-        """Empty a stored table and keep its definition (facts: their store)."""
-        target = table + "_store" if table in FACTS else table
-        self.spark.sql(f"TRUNCATE TABLE {self.name(target)}")
+        """Empty a stored table and keep its definition."""
+        if table in FACTS:
+            self.write_fact(table, self.table(table).limit(0))
+        else:
+            self.replace(table, self.table(table).limit(0))
 
     def insert(self, table: str, rows: DataFrame) -> None:
         """Append rows to a fact, matching columns by name, with no filter or de-duplication.
@@ -119,24 +132,33 @@ class Warehouse:
         """The fact's stored rows with the bucket column, for partition-pruned lookups."""
         return self.table(fact + "_store")
 
-    def load_fact(self, fact: str, staging: DataFrame) -> None:
-        """Empty the fact and refill it from ``staging``.
+    def typed(self, fact: str, staging: DataFrame) -> DataFrame:
+        """Staging rows with the fact's columns, matched by name and cast to declared types.
 
-        Columns are matched by name and cast to the declared types.  Nulls in
-        required columns fail the load before the table is touched.
+        Raises if a required column holds a null.
         """
-        schema, _, cluster = FACTS[fact]
-        spec = self.ranges[fact]
-        typed = staging.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
-        check_required(typed, schema, fact)
-        self.create_fact(fact)
-        rows = (typed.withColumn("bucket", range_bucket(F.col(spec.field), spec))
-                # Range partitioning on (bucket, clustering key) splits a hot bucket
-                # over several tasks; each task writes sorted files for its range.
-                .repartitionByRange("bucket", cluster)
-                .sortWithinPartitions("bucket", cluster))
-        with static_overwrite(self.spark):
-            rows.write.insertInto(self.name(fact + "_store"), overwrite=True)
+        schema, _, _ = FACTS[fact]
+        rows = staging.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+        check_required(rows, schema, fact)
+        return rows
+
+    def load_fact(self, fact: str, staging: DataFrame) -> None:
+        """Replace all rows of the fact by those of ``staging``, if these are complete."""
+        self.write_fact(fact, self.typed(fact, staging))
+
+    def write_fact(self, fact: str, rows: DataFrame) -> None:
+        """Replace all rows of the fact by rows that ``typed`` returned."""
+        spec, cluster = self.ranges[fact], FACTS[fact][2]
+        path, store = self.new_folder(fact + "_store"), self.name(fact + "_store")
+        # Range partitioning splits a hot bucket, and a hot clustering key within it, over
+        # several tasks; each task writes sorted files for its range.
+        (rows.withColumn("bucket", range_bucket(F.col(spec.field), spec))
+         .repartitionByRange("bucket", cluster, spec.field)
+         .sortWithinPartitions("bucket", cluster, spec.field)
+         .write.partitionBy("bucket").parquet(path))
+        self.spark.sql(f"DROP TABLE IF EXISTS {store}")
+        self.create_fact(fact, path)
+        self.spark.sql(f"ALTER TABLE {store} RECOVER PARTITIONS")
 
 
 def required_columns(schema: T.StructType) -> list[str]:
@@ -160,21 +182,6 @@ def check_required(df: DataFrame, schema: T.StructType, table_name: str) -> None
         raise RequiredColumnError(f"{table_name}: nulls in required columns {bad}")
 
 
-@contextmanager
-def static_overwrite(spark: SparkSession):
-    """Overwrite every partition of the table, not only those in the new data."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "static")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
 def scratch_warehouse(spark: SparkSession, ranges: dict[str, RangeSpec] | None = None) -> Warehouse:
     """A new, empty warehouse in a fresh folder under the checkpoint root."""
     from cartlake.session import run_folder

@@ -543,7 +543,7 @@ def days_to_next_order_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted days until each test user's final order."""
     from cartlake.models.timing import days_to_next_order_model as predict
     t = read_tables(spark, data_dir)
-    return predict(t.order_products_prior, t.orders)
+    return predict(t.orders)
 
 
 def product_recommendations_als(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,3 +87,29 @@ def test_direct_percentage_equals_two_step(star):
     direct = reports.reordered_percentage_direct(
         star["lines"], star["orders"], star["products"], star["aisles"], star["departments"])
     assert rows(direct) == rows(star["r2"])
+
+
+def test_similarity_of_an_order_id_shared_by_two_users(spark):
+    # Made-up rows: order 3 belongs to two users, after different baskets.
+    orders = spark.createDataFrame([(1, 7, "prior", 1, 0, 0, None), (3, 7, "prior", 2, 0, 0, 1.0),
+                                    (2, 8, "prior", 1, 0, 0, None), (3, 8, "prior", 2, 0, 0, 1.0)],
+                                   ORDERS)
+    lines = spark.createDataFrame([(1, 10, 1, 0), (1, 20, 2, 0), (2, 10, 1, 0), (3, 10, 1, 1),
+                                   (3, 20, 2, 1)], ORDER_LINES)
+    assert rows(sequences.basket_similarity_next_order(lines, orders)) == [(7, 3, 1, 1.0),
+                                                                           (8, 3, 2, 0.5)]
+
+
+def test_final_gap_is_predicted_for_users_without_lines(star):
+    from pyspark.sql import functions as F
+
+    from cartlake.models.timing import days_to_next_order_model
+    orders = star["orders"].withColumn("eval_set", F.when(
+        (F.col("user_id") == 200) & (F.col("order_number") == 2), "test")
+        .otherwise(F.col("eval_set")))
+    assert rows(days_to_next_order_model(orders)) == [(200, 3.0)]
+
+
+def test_rank_of_a_graph_without_edges_is_empty(spark):
+    from cartlake.operators.graph import pagerank
+    assert pagerank(spark.createDataFrame([], "a long, b long, n long")).count() == 0

@@ -210,3 +210,41 @@ def test_full_refresh_rerun_gives_the_same_tables(spark, tiny, tmp_path):
     assert multiset(refresh_all(spark, archive, lake, wh)) == first
     assert multiset(wh.table("fact_order_product")) == facts
     assert multiset(wh.table("rpt_reordered_percentage")) == report
+
+
+def test_refused_or_stopped_load_changes_nothing(spark, tiny, tmp_path):
+    wh = scratch_warehouse(spark, ranges=SMALL)
+    sources = table_sources(tiny)
+    tables = ("dim_aisle", "dim_department", "dim_product", "fact_order", "fact_order_product")
+    load_warehouse(wh, sources)
+    before = {t: multiset(wh.table(t)) for t in tables}
+    # A smaller source whose last table has a null in a required column.
+    bad = dict(sources)
+    for stem, change in (("products", lambda d: d.limit(10)), ("orders", lambda d: d.limit(20)),
+                         ("order_products__train", lambda d: d.withColumn(
+                             "reordered", F.lit(None).cast("long")))):
+        bad[stem] = str(tmp_path / stem)
+        change(spark.read.parquet(sources[stem])).write.parquet(bad[stem])
+    with pytest.raises(RequiredColumnError):
+        load_warehouse(wh, bad)
+    assert {t: multiset(wh.table(t)) for t in tables} == before
+    # Files without a table, as a write that was killed leaves them.
+    for name in ("dim_product", "fact_order_store"):
+        spark.sql(f"DROP TABLE {wh.name(name)}")
+    load_warehouse(wh, sources)
+    assert {t: multiset(wh.table(t)) for t in tables} == before
+
+
+def test_overflow_bucket_is_spread(spark):
+    wh = scratch_warehouse(spark)
+    lines = spark.range(40_000).select((F.col("id") + 50_000_000).alias("order_id"),
+                                       F.lit(1).alias("product_id"),
+                                       F.lit(1).alias("add_to_cart_order"),
+                                       F.lit(0).alias("reordered"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        wh.load_fact("fact_order_product", lines)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    files = wh.store("fact_order_product").groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 4 and max(r["count"] for r in files) < 3 * 40_000 / len(files)
