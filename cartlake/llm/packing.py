@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 
 END = array("I", [1]).tobytes()
 POOL_TOKENS = 1 << 20
-CACHED_WORDS = 1_000_000
+# Rare words fill the cache of ids; it starts anew at this size, so that it stays small.
+CACHED_WORDS = 500_000
 # The split pattern that belongs to the byte-level vocabulary.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 DOUBLE_SPACE = re.compile(r"\s\s")

@@ -65,29 +65,26 @@ def _within(positions: np.ndarray | None, starts: np.ndarray, ends: np.ndarray,
 
 @dataclass
 class QualityModel:
-    """Learned vectors, their softmax layer and its bias."""
+    """What each bucket's vector adds to the margin of label 1 over label 0, and the bias.
 
-    vectors: np.ndarray
-    layer: np.ndarray
-    bias: np.ndarray
+    The softmax layer is linear, so it is applied to every vector once, not to every document's
+    average.  Tasks thus receive one number for each vector.
+    """
 
-    def scores(self, texts) -> np.ndarray:
-        """Probability of label 1 of each whole text.
+    weights: np.ndarray
+    bias: float
 
-        The layer is linear, so it is applied to every vector once, not to every document's
-        average.
-        """
-        weight = self.vectors @ (self.layer[:, 1] - self.layer[:, 0])
+    def scores(self, texts) -> np.ndarray:
+        """Probability of label 1 of each whole text."""
         out = np.zeros(len(texts))
         for first, data, starts, ends in byte_groups(texts, pad=PAD):
             total, count = np.zeros(len(starts)), np.zeros(len(starts))
             for (buckets, positions), n in zip(features(data), WINDOWS):
                 a, b = _within(positions, starts, ends, n)
-                total += sums(weight[buckets], a, b)
+                total += sums(self.weights[buckets], a, b)
                 count += b - a
             out[first: first + len(starts)] = total / np.maximum(count, 1)
-        margin = out + (self.bias[1] - self.bias[0])
-        return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
+        return 1 / (1 + np.exp(-np.clip(out + self.bias, -500, 500)))
 
 
 def train(texts: list[str], labels: np.ndarray, dim: int = 8, epochs: int = 4,
@@ -119,7 +116,7 @@ def train(texts: list[str], labels: np.ndarray, dim: int = 8, epochs: int = 4,
             bias -= 0.1 * lr * p
             vectors[keys] -= (lr * 20 * share)[:, None] * down
             step += 1
-    return QualityModel(vectors, layer, bias)
+    return QualityModel(vectors @ (layer[:, 1] - layer[:, 0]), bias[1] - bias[0])
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 2500) -> QualityModel:
