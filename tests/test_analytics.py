@@ -111,19 +111,9 @@ def test_cart_positions_for_an_order_spread_over_tasks(spark):
         (F.col("id") % 300 + 100).alias("order_id"), (F.col("id") % 17).alias("product_id"),
         (F.col("id") % 4 + 1).alias("add_to_cart_order"), F.lit(0).cast("bigint").alias("reordered"))
     lines = giant.unionByName(small).repartition(16)
-    # Keep the range partitions apart so the giant order spans several tasks.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        from cartlake.operators.sequences import CART_KEYS
-        spread = (lines.select(*CART_KEYS).repartitionByRange(*CART_KEYS)
-                  .where("order_id = 7").select(F.spark_partition_id()).distinct().count())
-        assert spread > 1
-        # A bound below the giant order's size sends it down the spread path.
-        rows = cart_sequence(lines, max_group_rows=1_000).collect()
-        got_t = {(r.from_product_id, r.to_product_id): r.transitions
-                 for r in cart_transitions(lines, max_group_rows=1_000).collect()}
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    rows = cart_sequence(lines).collect()
+    got_t = {(r.from_product_id, r.to_product_id): r.transitions
+             for r in cart_transitions(lines).collect()}
     by_order: dict = {}
     for r in rows:
         by_order.setdefault(r.order_id, []).append((r.position, r.add_to_cart_order, r.product_id))
@@ -151,25 +141,43 @@ def test_rank_within_sums_across_tasks(spark):
         (F.col("id") * 7919 % 100_003).alias("k"),
         F.when(F.col("id") % 11 == 0, None).otherwise((F.col("id") % 13).cast("double"))
         .alias("v")).repartition(12)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        assert (df.repartitionByRange("g", "k").where("g = 1")
-                .select(F.spark_partition_id()).distinct().count()) > 1
-        got = {(r.g, r.k): (r["rank"], r.running)
-               for r in rank_within(df, "g", ["k"], "v", max_group_rows=1_000).collect()}
-        plain = {(r.g, r.k): (r["rank"], r.running)
-                 for r in rank_within(df, "g", ["k"], "v").collect()}
-        assert plain.keys() == got.keys()
-        assert all(plain[k][0] == got[k][0] and abs(plain[k][1] - got[k][1]) < 1e-6
-                   for k in got)
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    got = {(r.g, r.k): (r["rank"], r.running, r["first"])
+           for r in rank_within(df, "g", ["k"], "v").collect()}
     groups: dict = {}
     for r in df.collect():
         groups.setdefault(r.g, []).append((r.k, r.v or 0.0))
     for g, rows in groups.items():
-        total = 0.0
+        total, head = 0.0, min(rows)[1]
         for i, (k, v) in enumerate(sorted(rows), start=1):
             total += v
-            rank, running = got[(g, k)]
-            assert rank == i and abs(running - total) < 1e-6
+            rank, running, first = got[(g, k)]
+            assert rank == i and abs(running - total) < 1e-6 and first == head
+
+
+def test_a_giant_group_is_ranked_by_many_tasks(spark):
+    """A made-up order of 300,000 lines: no task of any window holds more than a small part."""
+    from pyspark.sql import functions as F
+    from cartlake.operators.sequences import cart_sequence
+    lines = spark.range(300_000).select(
+        F.lit(7).cast("bigint").alias("order_id"), F.col("id").alias("product_id"),
+        (F.col("id") + 1).alias("add_to_cart_order"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parts = (cart_sequence(lines).groupBy(F.spark_partition_id().alias("part"))
+                 .agg(F.count("*").alias("n"), F.max("position").alias("last")).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r.n for r in parts) == 300_000 == max(r["last"] for r in parts)
+    assert max(r.n for r in parts) < 100_000
+
+
+def test_ranks_and_transitions_with_null_keys(spark):
+    """Made-up lines without an order, a position or a product, over several blocks."""
+    from cartlake.operators.sequences import cart_sequence, cart_transitions
+    lines = spark.createDataFrame(
+        [(None, 5000, 3), (None, None, 1), (None, 2, None), (1, 1, 4), (1, 9000, None)],
+        "order_id long, add_to_cart_order long, product_id long")
+    got = {(r.order_id, r.add_to_cart_order): r.position for r in cart_sequence(lines).collect()}
+    assert got == {(None, None): 1, (None, 2): 2, (None, 5000): 3, (1, 1): 1, (1, 9000): 2}
+    pairs = {tuple(r) for r in cart_transitions(lines).collect()}
+    assert pairs == {(1, None, 1), (None, 3, 1), (4, None, 1)}
