@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from cartlake.plans.reports import build_reports, table_counts
 from cartlake.plans.warehouse import Warehouse
 from cartlake.schemas import EXPORTS, ORDER_LINES, ORDERS
-from cartlake.sources.archive import read_archive_table
+from cartlake.sources.archive import check_archive, read_archive_table
 
 STEMS = list(EXPORTS)
 
@@ -72,10 +72,13 @@ def land_raw(spark: SparkSession, archive: str, lake: str) -> DataFrame:
 
     A zip member is read by one task, so the six tables are landed as
     concurrent Spark jobs; the largest member no longer waits for the others.
+    All members and their headers are checked before any table is replaced.
     Returns one row per stem with the rows written.
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    check_archive(spark, archive, {stem: schema for stem, (_, schema) in EXPORTS.items()})
+
     def land(stem: str) -> None:
         _, schema = EXPORTS[stem]
         rows = read_archive_table(spark, archive, stem, nullable(schema))

@@ -7,7 +7,8 @@ import zipfile
 
 import pytest
 
-from cartlake.schemas import EXPORTS, ORDERS, PRODUCTS
+from cartlake.plans.lake import land_raw, raw_path
+from cartlake.schemas import EXPORTS, ORDER_LINES, ORDERS, PRODUCTS
 from cartlake.sources.archive import read_archive_rows, read_archive_table
 from cartlake.sources.csv_files import read_csv_table
 
@@ -114,3 +115,44 @@ def test_csv_scan_rejects_malformed(spark, tmp_path, name, text):
     path.write_text(text)
     with pytest.raises(Exception):
         read_csv_table(spark, str(path), ORDERS).collect()
+
+
+def test_archive_checks_the_header_of_a_table_without_rows(spark, tmp_path):
+    path = make_archive(tmp_path, all_tables() | {"products": "foo,bar\n"})
+    with pytest.raises(Exception, match="products.csv header"):
+        read_archive_table(spark, path, "products", PRODUCTS).collect()
+
+
+@pytest.mark.parametrize("fault", ["missing member", "wrong header"])
+def test_refused_archive_leaves_the_lake_unchanged(spark, tmp_path, fault):
+    lake = str(tmp_path / "lake")
+    before = sorted(tuple(r) for r in land_raw(
+        spark, make_archive(tmp_path, all_tables()), lake).collect())
+    assert ("products", 5) in before
+    tables = all_tables() | {"aisles": "aisle_id,aisle\n"}
+    if fault == "missing member":
+        del tables["departments"]
+    else:
+        tables["departments"] = "foo,bar\n"
+    with pytest.raises(Exception, match="departments"):
+        land_raw(spark, make_archive(tmp_path, tables), lake)
+    assert spark.read.parquet(raw_path(lake, "aisles")).count() == 2
+
+
+def test_csv_folder_by_uri_and_bad_numbers(spark, tmp_path):
+    """Line files have no text, so their reads can be split; a bad number always fails."""
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    head = "order_id,product_id,add_to_cart_order,reordered\n"
+    (folder / "a.csv").write_text(head + "1,2,1,0\n1,3,NA,\n")
+    (folder / "b.csv").write_text(head + "2,2,1,1\n")
+    (folder / "notes.txt").write_text("not a table")
+    rows = read_csv_table(spark, folder.as_uri(), ORDER_LINES).collect()
+    assert {tuple(r) for r in rows} == {(1, 2, 1, 0), (1, 3, None, None), (2, 2, 1, 1)}
+    (folder / "b.csv").write_text(head + "2,two,1,1\n")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="product_id is not a bigint: two"):
+            read_csv_table(spark, folder.as_uri(), ORDER_LINES).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
