@@ -13,6 +13,9 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 # Elements whose content is never text of the page.
 HIDDEN = frozenset("script style head template noscript svg textarea select button iframe "
                    "object canvas title".split())
+# What a head can hold.  Anything else ends it, since its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style "
+                    "template title".split())
 RAW = frozenset(("script", "style", "textarea", "title"))
 CLOSES_ITSELF = frozenset(("p", "li", "dt", "dd", "tr", "td", "th", "option"))
 
@@ -58,9 +61,15 @@ def blocks(page: str | None) -> list[Block]:
             links -= tag == "a"
         del stack[to:]
 
+    def end_head() -> None:
+        while stack and stack[-1][0] == "head":
+            pop(len(stack) - 1)
+
     while at < len(page):
         tag = TAG.search(page, at)
         text = page[at: tag.start() if tag else len(page)]
+        if hidden and text and not text.isspace():
+            end_head()
         if text and not hidden:
             pieces.append(text)
             linked += len(text) if links else 0
@@ -78,6 +87,8 @@ def blocks(page: str | None) -> list[Block]:
                     pop(depth)
                     break
             continue
+        if name not in IN_HEAD:
+            end_head()
         if name in VOID or tag[3].endswith("/"):
             continue
         if name in RAW:

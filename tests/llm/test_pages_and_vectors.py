@@ -43,6 +43,13 @@ def test_blocks_of_broken_markup():
     assert [b.text for b in found] == ["a", "b cd", "e", "f <g", "i", "j &am"]
 
 
+@pytest.mark.parametrize("start", ["<body><p>a", "<p>a", "<img src=i>a", "a"])
+def test_a_head_without_end_tag_hides_no_text(start):
+    head = "<html><head>\n<meta charset=utf-8><title>t</title>\n<noscript><p>n</noscript>\n"
+    for end in ("", "</head>"):
+        assert [b.text for b in blocks(f"{head}{end}{start}<p>b</body></html>")] == ["a", "b"]
+
+
 def test_merged_order_is_that_of_all_rotations():
     rng = np.random.default_rng(1)
     shards = [rng.integers(97, 100, n).astype(np.uint8) for n in (120, 77, 40)]
