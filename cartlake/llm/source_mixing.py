@@ -22,16 +22,19 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.llm.tables import WHITE_SPACE
-
 RANGE_ROWS = 50_000
 HASH_BITS = 40
 
 
 def n_tokens(text: Column) -> Column:
-    """Words of a text as a measure of its tokens, at least 1, so that every row counts."""
-    return F.greatest(F.lit(1), F.size(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE))
-                      ).cast("long")
+    """About how many byte-level tokens a text has, at least 1, so that every row counts.
+
+    A character takes more tokens the more bytes it has: about 0.4 with one byte, 1.2 with two
+    and 2 with three.  Unlike words, this also holds in scripts without spaces.
+    """
+    text = F.coalesce(text, F.lit(""))
+    size = 2 * F.octet_length(text).cast("long") - F.char_length(text)
+    return F.greatest(F.lit(1), F.ceil(size * 2 / 5)).cast("long")
 
 
 def temperature_weights(tokens: dict, max_repeats: float | None = 2.0,

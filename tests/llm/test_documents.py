@@ -150,6 +150,21 @@ def test_mixture_keeps_every_document_and_meets_the_weights(spark, docs, empty):
     assert source_mixing.mix(empty).count() == 0
 
 
+def test_estimated_tokens_are_near_the_real_ones_in_every_script(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    tokenizer = tokenizers.Tokenizer.from_file(
+        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["今天天气很好，我们去公园散步吧。学习语言需要时间和耐心。" * 40,
+             "今日はとても良い天気ですから、公園へ散歩に行きましょう。" * 40,
+             "วันนี้อากาศดีมากเราไปเดินเล่นที่สวนสาธารณะกันเถอะ" * 40,
+             "Сегодня очень хорошая погода, пойдём гулять в парк. " * 40]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = rows.select("text", source_mixing.n_tokens(F.col("text")).alias("n")).collect()
+    for row in found:
+        real = len(tokenizer.encode(row.text, add_special_tokens=False).ids)
+        assert 2 / 3 < row.n / real < 3 / 2
+
+
 def test_exponent_meets_a_target_entropy():
     _, weights = source_mixing.temperature_weights({"a": 900, "b": 90, "c": 10}, None, 0.9)
     entropy = -sum(w * np.log(w) for w in weights.values()) / np.log(3)
