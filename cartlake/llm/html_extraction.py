@@ -31,6 +31,8 @@ from cartlake.llm.tables import replace_column
 PATH_SIZE, WORD_SIZE = 512, 256
 INPUTS = PATH_SIZE + WORD_SIZE + 3
 STEP_BLOCKS = 4096
+# Training reads longer pages in parts of this many blocks, from anywhere in the page.
+WINDOW_BLOCKS = 60
 
 # Names of regions that hold the main text, and of those that do not.
 MAIN = ("article", "main", ".article", ".content", ".post", ".entry", ".story", ".main",
@@ -248,7 +250,10 @@ def train(pages: list[str], steps: int = 300, hidden: int = 12, batch: int = 16,
         dealt, wanted = [], []
         for k in range(batch):
             if named and k % 2:
-                page = named[rng.integers(len(named))][:60]
+                page = named[rng.integers(len(named))]
+                if len(page) > WINDOW_BLOCKS:
+                    start = rng.integers(1 - WINDOW_BLOCKS, len(page))
+                    page = page[max(0, start): start + WINDOW_BLOCKS]
                 own, labels = [b for b, _ in page], [label for _, label in page]
             else:
                 own, labels = _dealt_page(rng, main, other)
@@ -276,9 +281,13 @@ def train(pages: list[str], steps: int = 300, hidden: int = 12, batch: int = 16,
 
 
 def fit(pages: DataFrame, sample_pages: int = 300) -> BlockLabeller:
-    """Train on the first ``sample_pages`` pages; only these reach the driver."""
-    rows = pages.where(F.length("html") > 0).select("html").limit(sample_pages).collect()
-    return train([r.html for r in rows])
+    """Train on ``sample_pages`` different pages, chosen by a hash; only these reach the driver."""
+    rows = pages.where(F.length("html") > 0).select("html", F.xxhash64("html").alias("place"))
+    last = (rows.select("place").distinct().orderBy("place").limit(sample_pages)
+            .agg(F.max("place")).first()[0])
+    chosen = (rows.where(F.col("place") <= F.lit(last)).groupBy("place")
+              .agg(F.first("html").alias("html")).collect())
+    return train([r.html for r in sorted(chosen, key=lambda r: r.place)])
 
 
 def extract(pages: DataFrame, model: BlockLabeller) -> DataFrame:

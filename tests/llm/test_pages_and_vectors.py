@@ -38,6 +38,24 @@ def test_main_text_is_found_in_known_and_in_other_layouts(spark, labeller):
     assert html_extraction.extract(table.where("false"), labeller).count() == 0
 
 
+def test_training_pages_come_from_the_whole_table(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "train", lambda pages: pages)
+    rows = [(i, f"<p>{'first' if i < 300 else 'second'} site, page {i}") for i in range(600)]
+    rows += [(600 + i, "<p>copy") for i in range(300)] + [(900, None), (901, "")]
+    chosen = html_extraction.fit(spark.createDataFrame(rows, "page_id long, html string"), 100)
+    assert len(set(chosen)) == len(chosen) == 100
+    assert all(sum(site in html for html in chosen) > 25 for site in ("first", "second"))
+    assert html_extraction.fit(spark.createDataFrame([], "page_id long, html string")) == []
+
+
+def test_training_reads_long_pages_to_their_end(monkeypatch):
+    seen, inputs = set(), html_extraction.inputs
+    monkeypatch.setattr(html_extraction, "inputs", lambda page: seen.update(
+        b.text for b in page if b.path == ("article", "p")) or inputs(page))
+    html_extraction.train(["<article>" + "".join(f"<p>{i}" for i in range(200))], steps=20)
+    assert len(seen) > 190
+
+
 def test_blocks_of_broken_markup():
     found = blocks("<div>a<br>b <i>c</i>d<!-- x --><p>e<p>f &lt;g<script>h</script><td>i</div> j &am")
     assert [b.text for b in found] == ["a", "b cd", "e", "f <g", "i", "j &am"]
