@@ -4,8 +4,9 @@ Some findings speak for themselves: an assignment to a password-like name, an ac
 long hexadecimal string.  Others are weak: a random-looking token, a user name or an endpoint
 is a secret's part only if its counterpart is near.  One pass over each text collects both.  An
 interval join then keeps a weak finding only if a finding of another role (identifier, secret
-or endpoint) lies in the same paragraph, at most ``reach`` characters away.  The join runs on
-blocks of ``reach`` characters, so no document, however long, compares all of its findings.
+or endpoint) lies in the same paragraph, with at most ``reach`` characters between them.  The
+join runs on blocks of ``reach`` characters, and a finding is in every block that it covers, so no
+document, however long, compares all of its findings.
 
 A null text has no findings.  Repeated rows are scanned one by one, whatever their ids.
 """
@@ -108,18 +109,20 @@ def scan(docs: DataFrame, reach: int = 400, keep_text: bool = True) -> DataFrame
     rows = rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     parts = rows.where(F.size("secrets") > 0).select("_row", F.explode("secrets").alias("part"))
     role = F.array(*[F.lit(r) for r in ROLES])[F.col("part.kind")]
-    block = F.floor(F.col("part.start") / reach)
-    parts = parts.select("_row", "part", role.alias("role"), block.alias("block"))
-    near = parts.select("_row", F.col("part").alias("other"), F.col("role").alias("other_role"),
-                        F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1))
-                        .alias("block"))
-    linked = (parts.where(F.col("part.kind") >= STRONG).alias("w").join(
+    first, last = F.floor(F.col("part.start") / reach), F.floor(F.col("part.stop") / reach)
+    near = parts.select("_row", F.col("part").alias("other"), role.alias("other_role"),
+                        F.explode(F.sequence(first - 1, last + 1)).alias("block"))
+    weak = parts.where(F.col("part.kind") >= STRONG).select(
+        "_row", "part", role.alias("role"), F.explode(F.sequence(first, last)).alias("block"))
+    between = (F.greatest("w.part.start", "n.other.start")
+               - F.least("w.part.stop", "n.other.stop"))
+    linked = (weak.alias("w").join(
         near.alias("n"),
         (F.col("w._row") == F.col("n._row")) & (F.col("w.block") == F.col("n.block"))
         & (F.col("w.part.scope") == F.col("n.other.scope"))
         & (F.col("w.role") != F.col("n.other_role"))
-        & (F.abs(F.col("w.part.start") - F.col("n.other.start")) <= reach), "left_semi")
-        .groupBy("_row").agg(F.collect_list("part").alias("_linked")))
+        & (between <= reach), "left_semi")
+        .groupBy("_row").agg(F.collect_set("part").alias("_linked")))
     strong = F.filter("secrets", lambda s: s["kind"] < STRONG)
     both = F.sort_array(F.concat(strong, F.coalesce("_linked", F.array().cast(FOUND))))
     return rows.join(linked, "_row", "left").withColumn("secrets", both).drop("_row", "_linked")

@@ -132,6 +132,17 @@ def test_secrets_and_their_linked_parts(spark):
     assert token not in clean[3] and token in clean[4] and clean[6] is None
 
 
+def test_a_long_finding_is_near_what_follows_and_precedes_it(spark):
+    # The token and the address are made up for the test.
+    token, url = "Zx81kQp0LmN7tYvB3wRs", "https://files.example.org/" + "x/" * 1000
+    texts = [f"{url} {token}", f"{token} {url}", f"{url} {'y ' * 190}{token}",
+             f"{url} {'y ' * 210}{token}", f"{token} {'y ' * 210}{url}", f"{url}\n\n{token}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [r.text[s.start: s.stop] for s in r.secrets]
+             for r in secret_scan.scan(rows).collect()}
+    assert [found[i] for i in range(6)] == [[url, token], [token, url], [url, token], [], [], []]
+
+
 def test_mixture_keeps_every_document_and_meets_the_weights(spark, docs, empty):
     rows = [(i, "word " * (1 + i % 5), "big" if i % 10 else None) for i in range(4000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
