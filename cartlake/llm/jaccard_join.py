@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
@@ -88,15 +88,25 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .where(100 * common >= 80 * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
+def shared_signatures(docs: DataFrame) -> DataFrame:
+    """(signature, id, first) of every signature of several documents; first is the smallest id.
+
+    A signature may belong to any share of the documents: its smallest and largest id are
+    combined in each task first, and the rows are then found without gathering them, or by a join
+    that can split them if there are very many such signatures.
+    """
+    checkpoint_root(docs.sparkSession)
+    signed = docs.select("id", _signatures("text").alias("signatures")).checkpoint()
+    signed = signed.select("id", F.explode("signatures").alias("signature"))
+    groups = (signed.groupBy("signature").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+              .where("first < last").select("signature", "first").checkpoint())
+    return signed.join(small_side(groups, 2), "signature").select("signature", "id", "first")
+
+
 def similar_components(docs: DataFrame) -> DataFrame:
     """(id, component_id) of every document that links with another, from ``doc_id, text``."""
-    checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").alias("id"), "text").where("text is not null")
-    group = Window.partitionBy("signature")
-    shared = (docs.select("id", F.explode(_signatures("text")).alias("signature"))
-              .withColumn("first", F.min("id").over(group))
-              .withColumn("last", F.max("id").over(group))
-              .where("first < last").select("signature", "id", "first").checkpoint())
+    shared = shared_signatures(docs).checkpoint()
 
     sketched = (_chosen(docs, shared.select("id")).withColumn("s", _sketches("text"))
                 .select("id", "s.*").checkpoint())

@@ -72,6 +72,14 @@ def test_similar_documents_form_the_components_of_all_pairs(docs, empty):
     assert jaccard_join.with_components(empty).count() == 0
 
 
+def test_documents_of_one_signature_are_not_gathered(docs):
+    rows = docs.selectExpr("doc_id id", "text").where("text is not null")
+    shared = jaccard_join.shared_signatures(rows)
+    plan = shared._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "hashpartitioning" not in plan
+    assert shared.where("first > id").count() == 0 < shared.where("first < id").count()
+
+
 def test_removed_bytes_are_those_of_earlier_windows(docs, empty):
     seen: set[bytes] = set()
     expected = {}
