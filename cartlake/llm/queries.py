@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm import (embedding_dedup, html_extraction, jaccard_join, language_id, packing,
+from cartlake.llm import (embedding_dedup, embedding_whitening, html_extraction,
+                          importance_sampling, jaccard_join, language_id, packing,
                           quality_classifier, quality_rules, secret_scan, source_mixing,
-                          substring_dedup)
+                          substring_dedup, token_counts)
 from cartlake.llm.tables import is_held_out, read
 
 
@@ -84,3 +85,22 @@ def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     found = substring_dedup.remove_repeats(read(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's first four whitened components, a row each."""
+    return embedding_whitening.whiten(read(spark, data_dir, "embeddings"))
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
+    counted = token_counts.count_tokens(read(spark, data_dir, "documents"),
+                                        token_counts.default_vocabulary_file())
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and the ranks of those drawn."""
+    scored = importance_sampling.resample(read(spark, data_dir, "documents"),
+                                          read(spark, data_dir, "benchmark"))
+    return scored.select("doc_id", "n_features", "weight", "score", "rank")
