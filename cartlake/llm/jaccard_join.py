@@ -14,9 +14,11 @@ document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
@@ -26,6 +28,8 @@ from cartlake.llm.tables import small_side
 from cartlake.session import checkpoint_root
 
 LONGS = ArrayType(LongType())
+# Signatures that a task groups at a time.
+GROUPED_SIGNATURES = 1 << 21
 SKETCHES = (StructType().add("n", IntegerType()).add("band", IntegerType())
             .add("sketches", ArrayType(LONGS)))
 
@@ -35,11 +39,6 @@ def n_shingles(texts: pd.Series) -> pd.Series:
     return pd.Series([len(s) for s in shingle_sets(texts)], dtype="int64")
 
 
-@F.pandas_udf(LONGS)
-def _signatures(texts: pd.Series) -> pd.Series:
-    return pd.Series([signatures(s) for s in shingle_sets(texts)], dtype=object)
-
-
 @F.pandas_udf(LONGS)
 def _members(texts: pd.Series) -> pd.Series:
     return pd.Series([s.view(np.int64) for s in shingle_sets(texts)], dtype=object)
@@ -88,24 +87,57 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .where(100 * common >= 80 * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
+def _grouped(ids: list[int], found: list[np.ndarray]) -> pd.DataFrame:
+    """One row (signature, id) for each signature of these documents, of their smallest id.
+
+    The documents of a signature that several of them have follow with that id as ``head``.
+    """
+    sizes = [len(f) for f in found]
+    rows = pd.DataFrame({"signature": np.concatenate(found), "id": np.repeat(ids, sizes)})
+    rows = rows.sort_values(["signature", "id"], ignore_index=True)
+    signature, own = rows["signature"].to_numpy(), rows["id"].to_numpy()
+    starts = np.flatnonzero(np.diff(signature, prepend=~signature[:1]))
+    counts = np.diff(starts, append=len(signature))
+    heads = pd.Series(np.repeat(own[starts], counts), dtype="Int64")
+    several = np.repeat(counts > 1, counts)
+    return pd.concat([rows.iloc[starts].assign(head=pd.Series(pd.NA, rows.index, "Int64")),
+                      rows[several].assign(head=heads[several])])
+
+
+def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    ids, found, size = [], [], 0
+    for batch in batches:
+        for own, members in zip(batch["id"].tolist(), shingle_sets(batch["text"])):
+            ids.append(own)
+            found.append(signatures(members))
+            size += len(found[-1])
+            if size >= GROUPED_SIGNATURES:
+                yield _grouped(ids, found)
+                ids, found, size = [], [], 0
+    if size:
+        yield _grouped(ids, found)
+
+
 def shared_signatures(docs: DataFrame) -> DataFrame:
-    """(signature, id, first) of every signature of several documents; first is the smallest id.
+    """(signature, id, first) of every signature of several documents; first is a smaller id.
 
-    A signature may belong to any share of the documents: its smallest and largest id are
-    combined in each task first, and the rows are then found without gathering them, or by a join
-    that can split them if there are very many such signatures.
+    Tasks first group the signatures of their own documents and send on one document of each, so
+    that a signature never has more rows in one place than there were groups of documents.  Rows
+    that a task has already matched go through the same shuffle, but are dealt by their ids.
     """
-    checkpoint_root(docs.sparkSession)
-    signed = docs.select("id", _signatures("text").alias("signatures")).checkpoint()
-    signed = signed.select("id", F.explode("signatures").alias("signature"))
-    groups = (signed.groupBy("signature").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-              .where("first < last").select("signature", "first").checkpoint())
-    return signed.join(small_side(groups, 2), "signature").select("signature", "id", "first")
+    matched = F.when(F.col("head").isNotNull(), F.col("id"))
+    group = Window.partitionBy("signature", matched)
+    return (docs.select("id", "text").mapInPandas(_sign, "signature long, id long, head long")
+            .select("signature", "id", "head", F.min("id").over(group).alias("low"),
+                    F.max("id").over(group).alias("high"))
+            .where("head is not null or low < high")
+            .select("signature", "id", F.coalesce("head", "low").alias("first")))
 
 
 def similar_components(docs: DataFrame) -> DataFrame:
     """(id, component_id) of every document that links with another, from ``doc_id, text``."""
     docs = docs.select(F.col("doc_id").alias("id"), "text").where("text is not null")
+    checkpoint_root(docs.sparkSession)
     shared = shared_signatures(docs).checkpoint()
 
     sketched = (_chosen(docs, shared.select("id")).withColumn("s", _sketches("text"))

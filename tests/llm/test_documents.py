@@ -72,12 +72,21 @@ def test_similar_documents_form_the_components_of_all_pairs(docs, empty):
     assert jaccard_join.with_components(empty).count() == 0
 
 
-def test_documents_of_one_signature_are_not_gathered(docs):
-    rows = docs.selectExpr("doc_id id", "text").where("text is not null")
+def test_documents_of_one_signature_are_not_gathered(spark, monkeypatch):
+    """Copies meet in their task; later only one row of each group of documents has the key."""
+    monkeypatch.setattr(jaccard_join, "GROUPED_SIGNATURES", 100)
+    text = " ".join(f"w{i}" for i in range(40))
+    own = len(jaccard_join.signatures(next(jaccard_join.shingle_sets([text]))))
+    rows = spark.range(400).selectExpr("id", f"'{text}' text").repartition(4)
+    signed = rows.mapInPandas(jaccard_join._sign, "signature long, id long, head long")
+    groups = 400 // -(-100 // own)
+    assert signed.where("head is null").groupBy("signature").count().where(
+        f"count > {groups + 8}").isEmpty()
     shared = jaccard_join.shared_signatures(rows)
-    plan = shared._jdf.queryExecution().executedPlan().toString()
-    assert "Window" not in plan and "hashpartitioning" not in plan
-    assert shared.where("first > id").count() == 0 < shared.where("first < id").count()
+    assert shared.where("first > id").isEmpty()
+    assert shared.select("id").distinct().count() == 400
+    links = shared.where("first < id").groupBy("id").agg(F.min("first"))
+    assert links.count() == 399
 
 
 def test_removed_bytes_are_those_of_earlier_windows(docs, empty):
