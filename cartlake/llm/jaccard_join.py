@@ -24,10 +24,12 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from cartlake.llm.components import components
 from cartlake.llm.shingle_sets import bands, shingle_sets, signatures, sketch
-from cartlake.llm.tables import small_side
+from cartlake.llm.tables import small_side, stored
 from cartlake.session import checkpoint_root
 
 LONGS = ArrayType(LongType())
+# How often components are joined by single pairs before all pairs between them are compared.
+ROUNDS = 2
 # Signatures that a task groups at a time.
 GROUPED_SIGNATURES = 1 << 21
 SKETCHES = (StructType().add("n", IntegerType()).add("band", IntegerType())
@@ -60,24 +62,28 @@ def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(small_side(ids.distinct().checkpoint()), "id", "left_semi")
 
 
-def _may_be_similar(x: str, y: str) -> Column:
-    """False for sketched rows whose sizes or sketches differ too much to be similar.
+def _differ(x: str, y: str) -> Column:
+    """A lower bound for the number of members in which two sketched sets differ.
 
     Both rows have a sketch for the smaller of their bands.
     """
     low = F.least(f"{x}.band", f"{y}.band")
-    differ = F.aggregate(
+    return F.aggregate(
         F.zip_with(F.get(f"{x}.sketches", F.col(f"{x}.band") - low),
                    F.get(f"{y}.sketches", F.col(f"{y}.band") - low),
                    lambda p, q: F.bit_count(p.bitwiseXOR(q))),
         F.lit(0), lambda total, n: total + n)
+
+
+def _may_be_similar(x: str, y: str) -> Column:
+    """False for sketched rows whose sizes or sketches differ too much to be similar."""
     return ((5 * F.least(f"{x}.n", f"{y}.n") >= 4 * F.greatest(f"{x}.n", f"{y}.n"))
-            & (9 * differ <= F.col(f"{x}.n") + F.col(f"{y}.n")))
+            & (9 * _differ(x, y) <= F.col(f"{x}.n") + F.col(f"{y}.n")))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
-    pairs = pairs.checkpoint()
+    pairs = stored(pairs)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     sets = _chosen(docs, ids).select("id", _members("text").alias("members"))
     first = sets.select(F.col("id").alias("a"), F.col("members").alias("x"))
@@ -138,10 +144,10 @@ def similar_components(docs: DataFrame) -> DataFrame:
     """(id, component_id) of every document that links with another, from ``doc_id, text``."""
     docs = docs.select(F.col("doc_id").alias("id"), "text").where("text is not null")
     checkpoint_root(docs.sparkSession)
-    shared = shared_signatures(docs).checkpoint()
+    shared = stored(shared_signatures(docs))
 
-    sketched = (_chosen(docs, shared.select("id")).withColumn("s", _sketches("text"))
-                .select("id", "s.*").checkpoint())
+    sketched = stored(_chosen(docs, shared.select("id")).withColumn("s", _sketches("text"))
+                      .select("id", "s.*"))
 
     best = (shared.where("first < id").groupBy("first", "id").count().groupBy("id")
             .agg(F.max(F.struct("count", (-F.col("first")).alias("first"))).alias("best"))
@@ -149,20 +155,47 @@ def similar_components(docs: DataFrame) -> DataFrame:
     best = (best.join(sketched.alias("x"), F.col("a") == F.col("x.id"))
             .join(sketched.alias("y"), F.col("b") == F.col("y.id"))
             .where(_may_be_similar("x", "y")).select("a", "b"))
-    links = _verified(best, docs).checkpoint()
+    links = stored(_verified(best, docs))
 
-    joined = components(links)
-    placed = (shared.select("signature", "id").join(joined, "id", "left")
-              .withColumn("component_id", F.coalesce("component_id", "id")))
-    mixed = (placed.groupBy("signature").agg(F.min("component_id").alias("low"),
-                                             F.max("component_id").alias("high"))
-             .where("low < high").select("signature"))
-    left = placed.join(mixed, "signature").distinct().join(sketched, "id")
+    for _ in range(ROUNDS):
+        links = stored(links.unionByName(
+            _verified(_between_components(shared, links, sketched), docs)))
+    left = _mixed(shared, links).join(sketched, "id")
     across = (left.alias("x").join(left.alias("y"), (
         F.col("x.signature") == F.col("y.signature")) & (F.col("x.id") < F.col("y.id"))
         & (F.col("x.component_id") != F.col("y.component_id")) & _may_be_similar("x", "y"))
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    return components(links.unionByName(_verified(across, docs)))
+    return components(stored(links.unionByName(_verified(across, docs))))
+
+
+def _mixed(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """(signature, id, component_id, low, high) of signatures found in several components.
+
+    ``low`` and ``high`` are members of two of these components, drawn anew for each signature.
+    """
+    placed = (shared.select("signature", "id").join(components(links), "id", "left")
+              .withColumn("component_id", F.coalesce("component_id", "id")))
+    member = F.struct("component_id", F.xxhash64("signature", "id").alias("draw"), "id")
+    ends = (placed.groupBy("signature").agg(F.min(member).alias("low"), F.max(member).alias("high"))
+            .where("low.component_id < high.component_id"))
+    return placed.join(ends, "signature").distinct()
+
+
+def _between_components(shared: DataFrame, links: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Pairs (a, b) from different components: for each document and component the likeliest.
+
+    Every document meets one member of another component for each of its signatures, so the
+    pairs grow with the documents, whatever the size of a group.
+    """
+    other = F.when(F.col("component_id") == F.col("low.component_id"), F.col("high")
+                   ).otherwise(F.col("low"))
+    pairs = (_mixed(shared, links).select(F.col("id").alias("a"), other.alias("other"))
+             .select("a", F.col("other.id").alias("b"), F.col("other.component_id").alias("to"))
+             .distinct())
+    return (pairs.join(sketched.alias("x"), F.col("a") == F.col("x.id"))
+            .join(sketched.alias("y"), F.col("b") == F.col("y.id")).where(_may_be_similar("x", "y"))
+            .groupBy("a", "to").agg(F.min_by("b", F.struct(_differ("x", "y"), "b")).alias("b"))
+            .select("a", "b"))
 
 
 def with_components(docs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.session import run_folder
 from cartlake.sources.tables import table_path
 
 # Where a character that is no white space makes a word.
@@ -35,3 +36,14 @@ def small_side(df: DataFrame, values: Column | int = 1) -> DataFrame:
     """Ask for a broadcast if a count of its values proves that the stored table is small."""
     total = df.agg(F.sum(F.lit(values) if isinstance(values, int) else values)).first()[0] or 0
     return F.broadcast(df) if total <= BROADCAST_VALUES else df
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, written to a new folder and read back.
+
+    This cuts the lineage, and unlike a checkpoint also what the optimizer infers about the rows.
+    In a job of many steps those inferences would multiply until planning takes minutes.
+    """
+    folder = run_folder(df.sparkSession, "stored")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
