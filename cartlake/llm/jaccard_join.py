@@ -160,23 +160,29 @@ def similar_components(docs: DataFrame) -> DataFrame:
     for _ in range(ROUNDS):
         links = stored(links.unionByName(
             _verified(_between_components(shared, links, sketched), docs)))
-    left = _mixed(shared, links).join(sketched, "id")
+    # Documents that share a signature share its first document too.  Similar ones have many
+    # signatures in common but few first documents, so a pair comes up only a few times.
+    left = (_mixed(shared, links)
+            .select("id", "component_id", "first", F.col("signature").bitwiseAND(255).alias("own"))
+            .distinct().join(sketched, "id"))
     across = (left.alias("x").join(left.alias("y"), (
-        F.col("x.signature") == F.col("y.signature")) & (F.col("x.id") < F.col("y.id"))
+        F.col("x.first") == F.col("y.first")) & (F.col("x.own") == F.col("y.own"))
+        & (F.col("x.id") < F.col("y.id"))
         & (F.col("x.component_id") != F.col("y.component_id")) & _may_be_similar("x", "y"))
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
     return components(stored(links.unionByName(_verified(across, docs))))
 
 
 def _mixed(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """(signature, id, component_id, low, high) of signatures found in several components.
+    """(signature, id, component_id, first, low, high) of signatures found in several components.
 
-    ``low`` and ``high`` are members of two of these components, drawn anew for each signature.
+    ``first`` is the smallest id that has the signature.  ``low`` and ``high`` are members of two of these components, drawn anew for each signature.
     """
     placed = (shared.select("signature", "id").join(components(links), "id", "left")
               .withColumn("component_id", F.coalesce("component_id", "id")))
     member = F.struct("component_id", F.xxhash64("signature", "id").alias("draw"), "id")
-    ends = (placed.groupBy("signature").agg(F.min(member).alias("low"), F.max(member).alias("high"))
+    ends = (placed.groupBy("signature").agg(F.min("id").alias("first"), F.min(member).alias("low"),
+                                            F.max(member).alias("high"))
             .where("low.component_id < high.component_id"))
     return placed.join(ends, "signature").distinct()
 
