@@ -21,6 +21,8 @@ from cartlake.operators.star import order_attrs, product_departments
 # 2^16 registers (about 0.4%) for the handful of departments.
 PRODUCT_SKETCH_LG_K = 12
 DEPARTMENT_SKETCH_LG_K = 16
+# A sample of so many orders gives the reorder rate to about a percentage point.
+LEAST_ORDERS = 4000
 
 
 def approx_distinct_users_by_product(lines: DataFrame, orders: DataFrame,
@@ -68,12 +70,15 @@ def sampled_reorder_rate(lines: DataFrame, fraction: float = 0.01,
                          seed: int | None = None) -> DataFrame:
     """Reorder rate over the lines of a random sample of orders.
 
-    Each order id is kept with probability ``fraction`` by a seeded hash of
+    The sample holds ``fraction`` of the orders, or about ``LEAST_ORDERS`` if that is more; so few
+    orders are read whole and the rate is exact.  Each order id is kept with probability ``fraction`` by a seeded hash of
     the id, so all lines of an order are kept or dropped together without a
     shuffle; a new seed is drawn for every run unless one is given.
     """
     if seed is None:
         seed = random.SystemRandom().randrange(1 << 31)
+    orders = lines.agg(F.count_distinct("order_id")).first()[0]
+    fraction = min(1.0, max(fraction, LEAST_ORDERS / max(orders, 1)))
     buckets = 1 << 30
     draw = F.pmod(F.xxhash64(F.col("order_id"), F.lit(seed)), F.lit(buckets))
     sampled = lines.where(draw < F.lit(int(fraction * buckets)))

@@ -255,6 +255,18 @@ def user_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.user_order_timeline(read_tables(spark, data_dir).orders)
 
 
+def user_reorder_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the longest run of successive orders with a reordered product."""
+    t = read_tables(spark, data_dir)
+    return sequences.user_reorder_streaks(t.lines, t.orders)
+
+
+def overdue_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products a user has gone without for longer than usual, for reminders."""
+    t = read_tables(spark, data_dir)
+    return sequences.overdue_products(t.lines, t.orders)
+
+
 def basket_similarity_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jaccard similarity of each basket with the user's previous basket."""
     t = read_tables(spark, data_dir)

@@ -36,6 +36,8 @@ CASES = [
     (queries.first_last_order, sequences.FIRST_LAST_ORDER_SQL),
     (queries.cart_transitions, sequences.CART_TRANSITIONS_SQL),
     (queries.user_order_timeline, sequences.USER_ORDER_TIMELINE_SQL),
+    (queries.user_reorder_streaks, sequences.USER_REORDER_STREAKS_SQL),
+    (queries.overdue_products, sequences.OVERDUE_PRODUCTS_SQL),
     (queries.basket_similarity_next_order, sequences.BASKET_SIMILARITY_NEXT_ORDER_SQL),
     (queries.quarantine_bad_lines, quality.QUARANTINE_BAD_LINES_SQL),
     (queries.dedupe_lines, quality.DEDUPE_LINES_SQL),
@@ -181,3 +183,43 @@ def test_ranks_and_transitions_with_null_keys(spark):
     assert got == {(None, None): 1, (None, 2): 2, (None, 5000): 3, (1, 1): 1, (1, 9000): 2}
     pairs = {tuple(r) for r in cart_transitions(lines).collect()}
     assert pairs == {(1, None, 1), (None, 3, 1), (4, None, 1)}
+
+
+ORDER_COLUMNS = ("order_id long, user_id long, eval_set string, order_number long, order_dow long, "
+                 "order_hour_of_day long, days_since_prior_order double")
+
+
+def orders_of(spark, *rows):
+    """Order rows made up for a test, from (order_id, user_id, order_number, gap)."""
+    return spark.createDataFrame([(o, u, "prior", n, 1, 1, gap) for o, u, n, gap in rows],
+                                 ORDER_COLUMNS)
+
+
+def test_a_revised_order_moves_the_timeline_once(spark):
+    orders = orders_of(spark, (7, 1, 1, None), (5, 1, 2, 5.0), (5, 1, 2, 6.0), (5, 1, 2, 6.0),
+                       (9, 1, 3, 10.0), (3, 2, 4, 8.0), (4, 2, 5, None))
+    found = sequences.user_order_timeline(orders).orderBy("user_id", "order_number").collect()
+    assert [r.days_since_first for r in found] == [0, 6, 6, 16, 0, 0]
+
+
+def test_streaks_break_at_orders_without_reordered_products_only(spark):
+    numbers = {1: [1, 2, 3, 4, 5, 6], 2: [1, 2, 3, 5, 6], 3: [1], 4: range(1, 3001)}
+    orders = orders_of(spark, *[(u * 10_000 + n, u, n, 1.0) for u, own in numbers.items()
+                                for n in own])
+    counting = {1: [2, 3, 5, 6], 2: [2, 3, 5, 6], 3: [], 4: [n for n in range(3001) if n % 1500]}
+    lines = [(u * 10_000 + n, 1, 1, 1) for u, own in counting.items() for n in own] * 2
+    lines += [(10_004, 1, 1, 0), (99, 1, 1, 1)]
+    table = spark.createDataFrame(lines, "order_id long, product_id long, "
+                                         "add_to_cart_order long, reordered long")
+    found = {r.user_id: r.longest_streak
+             for r in sequences.user_reorder_streaks(table, orders).collect()}
+    assert found == {1: 2, 2: 4, 3: 0, 4: 1499}
+
+
+def test_overdue_products_wait_longer_than_usual(spark):
+    orders = orders_of(spark, *[(n, 1, n, 10.0) for n in range(1, 7)])
+    bought = {1: [1, 2, 3], 2: [2, 4], 3: [1, 2], 4: [4], 5: [6]}
+    lines = spark.createDataFrame([(o, p) for p, own in bought.items() for o in own] * 2,
+                                  "order_id long, product_id long")
+    found = sequences.overdue_products(lines, orders).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 3, 10, 30), (1, 3, 2, 10, 40)]

@@ -66,13 +66,16 @@ def test_basket_size_quantiles(spark, request, folder):
         assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
 
-def test_sampled_reorder_rate(spark, sf001):
+def test_reorder_rate_of_few_orders_is_exact(spark, tiny):
+    got = queries.sampled_reorder_rate(spark, tiny).first()
+    rate, lines = duck(tiny).execute(
+        f"SELECT 100 * avg(reordered), count(*) FROM {LINES}").fetchone()
+    assert got.lines_sampled == lines and abs(got.estimate_pct - rate) < 1e-9
+
+
+def test_reorder_rate_of_many_orders_is_sampled(spark):
     from cartlake.operators.approx import sampled_reorder_rate
-    from cartlake.sources.tables import read_tables
-    lines = read_tables(spark, sf001).lines
-    a = sampled_reorder_rate(lines, seed=7).first()
-    b = sampled_reorder_rate(lines, seed=7).first()
-    assert a == b
-    total = lines.count()
-    assert 0.002 * total < a.lines_sampled < 0.03 * total
-    assert 0 <= a.estimate_pct <= 100
+    lines = spark.range(80_000).selectExpr("id div 2 order_id", "id % 4 div 2 reordered")
+    a, b = (sampled_reorder_rate(lines, seed=7).first() for _ in range(2))
+    assert a == b and a.lines_sampled % 2 == 0
+    assert 7_000 < a.lines_sampled < 9_000 and abs(a.estimate_pct - 50) < 4

@@ -115,6 +115,10 @@ def test_csv_scan_rejects_malformed(spark, tmp_path, name, text):
     path.write_text(text)
     with pytest.raises(Exception):
         read_csv_table(spark, str(path), ORDERS).collect()
+    with pytest.raises(Exception):
+        read_csv_table(spark, str(path), ORDERS).count()
+    with pytest.raises(Exception):
+        read_csv_table(spark, str(path), ORDERS).select("order_id").collect()
 
 
 def test_archive_checks_the_header_of_a_table_without_rows(spark, tmp_path):
