@@ -137,10 +137,7 @@ class Warehouse:
 
         Raises if a required column holds a null.
         """
-        schema, _, _ = FACTS[fact]
-        rows = staging.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
-        check_required(rows, schema, fact)
-        return rows
+        return typed_fact(fact, staging)
 
     def load_fact(self, fact: str, staging: DataFrame) -> None:
         """Replace all rows of the fact by those of ``staging``, if these are complete."""
@@ -148,19 +145,32 @@ class Warehouse:
 
     def write_fact(self, fact: str, rows: DataFrame) -> None:
         """Replace all rows of the fact by rows that ``typed`` returned."""
-        spec, cluster = self.ranges[fact], FACTS[fact][2]
         path, store = self.new_folder(fact + "_store"), self.name(fact + "_store")
-        # Range partitioning splits a hot bucket, and a hot clustering key within it, over
-        # several tasks; each task writes sorted files for its range.
-        (rows.withColumn("bucket", range_bucket(F.col(spec.field), spec))
-         .repartitionByRange("bucket", cluster, spec.field)
-         .sortWithinPartitions("bucket", cluster, spec.field)
-         .write.partitionBy("bucket").parquet(path))
+        arranged_fact(fact, rows, self.ranges[fact]).write.partitionBy("bucket").parquet(path)
         self.spark.sql(f"DROP TABLE IF EXISTS {store}")
         self.create_fact(fact, path)
         self.spark.sql(f"ALTER TABLE {store} RECOVER PARTITIONS")
 
 
+def typed_fact(fact: str, staging: DataFrame) -> DataFrame:
+    """Rows with the fact's declared columns and types; raises if a required one holds a null."""
+    schema, _, _ = FACTS[fact]
+    rows = staging.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    check_required(rows, schema, fact)
+    return rows
+
+
+def arranged_fact(fact: str, rows: DataFrame, spec: RangeSpec) -> DataFrame:
+    """The rows with their bucket, dealt and sorted as the fact's files hold them.
+
+    Range partitioning splits a hot bucket, and a hot clustering key within it, over several
+    tasks; each task writes sorted files for its range.
+    """
+    order = ("bucket", FACTS[fact][2], spec.field)
+    return (rows.withColumn("bucket", range_bucket(F.col(spec.field), spec))
+            .repartitionByRange(*order).sortWithinPartitions(*order))
+
+
 def required_columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema if not f.nullable]
 
