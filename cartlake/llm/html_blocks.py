@@ -19,8 +19,9 @@ IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript
 RAW = frozenset(("script", "style", "textarea", "title"))
 CLOSES_ITSELF = frozenset(("p", "li", "dt", "dd", "tr", "td", "th", "option"))
 
+# A quote opens an attribute's value only right behind its equals sign.
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)"
-                 r"""((?:[^>"']+|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|<[!?/a-zA-Z][^>]*\Z""", re.DOTALL)
+                 r"""((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+)>|<[!?/][^>]*>|<[!?/a-zA-Z][^>]*\Z""", re.DOTALL)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""",
                    re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

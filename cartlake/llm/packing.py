@@ -29,6 +29,8 @@ POOL_TOKENS = 1 << 20
 CACHED_WORDS = 500_000
 # The split pattern that belongs to the byte-level vocabulary.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The vocabulary's mark between documents.  In a text it is one token, the first id after the ranks.
+MARK = "<|endoftext|>"
 DOUBLE_SPACE = re.compile(r"\s\s")
 
 
@@ -41,6 +43,7 @@ class WordIds(dict):
             ranks = {base64.b64decode(a): int(b) for a, b in (x.split() for x in lines)}
         self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks,
                                           special_tokens={})
+        self.mark = array("I", [len(ranks)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -50,7 +53,13 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        """The ids of a whole text.
+        """The ids of a whole text."""
+        if MARK in text:
+            return self.mark.join(map(self._encode, text.split(MARK)))
+        return self._encode(text)
+
+    def _encode(self, text: str) -> bytes:
+        """The ids of a text without marks.
 
         Tokens never cross a single space between two other characters, so a text without
         double white space is the sum of its words.

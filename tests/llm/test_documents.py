@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.llm import (jaccard_join, language_id, packing, quality_classifier, quality_rules,
-                          secret_scan, source_mixing, substring_dedup)
+                          secret_scan, source_mixing, substring_dedup, token_counts)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -255,3 +255,13 @@ def test_digests_are_those_of_the_ids(docs):
     row = (packing.pack(docs.where("doc_id = 3"), packing.default_ranks_file())
            .select("ids", F.crc32("ids").alias("crc"), F.sha2("ids", 256).alias("sha")).first())
     assert row.crc == zlib.crc32(row.ids) and row.sha == hashlib.sha256(row.ids).hexdigest()
+
+
+def test_packed_ids_are_those_of_the_library():
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(token_counts.default_vocabulary_file())
+    words = packing.WordIds(packing.default_ranks_file())
+    for text in ("<|endoftext|>", "a <|endoftext|> b<|endoftext|><|endoftext|>'s", "<|endoftext|",
+                 "it's  two\n\n lines "):
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.encode(text), dtype=np.uint32).tolist() == expected

@@ -61,6 +61,14 @@ def test_blocks_of_broken_markup():
     assert [b.text for b in found] == ["a", "b cd", "e", "f <g", "i", "j &am"]
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<p>a</p><div title=it's>b</div><p>it's c</p><p>d</p>", ["a", "b", "it's c", "d"]),
+    ('<p>a<img alt=5">b', ["a", "b"]), ("<p class = 'x>y'>a<p data-x=a=\"b>c<p id=\"1>2\" k>d", ["a", "c", "d"]),
+    ('<p title="open>a<p>b', ["a", "b"]), ("<p =>a<p a= >b", ["a", "b"])])
+def test_quotes_count_only_as_values(page, texts):
+    assert [b.text for b in blocks(page)] == texts
+
+
 @pytest.mark.parametrize("start", ["<body><p>a", "<p>a", "<img src=i>a", "a"])
 def test_a_head_without_end_tag_hides_no_text(start):
     head = "<html><head>\n<meta charset=utf-8><title>t</title>\n<noscript><p>n</noscript>\n"
