@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators import (approx, baskets, dashboard, graph, profiles, quality, rates,
-                                reports, sequences)
+                                reports, sequences, substitutes)
 from cartlake.sources.tables import BasketTables, read_tables
 
 
@@ -434,6 +434,12 @@ def product_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_pair_counts(read_tables(spark, data_dir).lines)
 
 
+def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs that rarely share a basket but that the same users alternate between."""
+    t = read_tables(spark, data_dir)
+    return substitutes.product_substitutes(t.lines, t.orders)
+
+
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-product rules with support, confidence and lift."""
     return baskets.association_rules(read_tables(spark, data_dir).lines)
@@ -536,6 +542,16 @@ def stream_department_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                       *_stream_folders(spark, "stream-departments"))
 
 
+def stream_match_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed lines with the user and order number of their separately streamed orders."""
+    from cartlake.plans.lake import nullable
+    from cartlake.schemas import ORDERS
+    from cartlake.streaming import jobs
+    orders = jobs.stream_table(spark, data_dir, "basket_orders", nullable(ORDERS))
+    return jobs.run_match_lines(_line_stream(spark, data_dir), orders,
+                                *_stream_folders(spark, "stream-match"))
+
+
 # -- models --------------------------------------------------------------------------------
 def reorder_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each test user's final order holds each prior product."""
