@@ -126,9 +126,10 @@ def _segment_signatures(members: np.ndarray, band: int, differ: int) -> np.ndarr
 def sketch(members: np.ndarray, band: int) -> np.ndarray:
     """Parities of the numbers of members in each of many bins, as 64-bit words.
 
-    The sketches of two sets differ in no more bits than the sets in members.
+    The sketches of two sets differ in no more bits than the sets in members.  With four bins for
+    each member few differences cancel out, so that sets just short of similar are told apart.
     """
-    words = int(bands()[band]) // 64 + 2
+    words = int(bands()[band]) // 16 + 2
     bins = ((mix(members + np.uint64(3)) >> np.uint64(32)) * np.uint64(64 * words)
             ) >> np.uint64(32)
     odd = (np.bincount(bins.astype(np.int64), minlength=64 * words) & 1).astype(np.uint8)
