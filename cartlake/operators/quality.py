@@ -122,8 +122,14 @@ def _flag_known(lines: DataFrame, keys: DataFrame, key: str, flag: str) -> DataF
 def classify_lines(prior: DataFrame, train: DataFrame, orders: DataFrame,
                    products: DataFrame) -> DataFrame:
     """Every raw line with its first problem, or a null issue when it is loadable."""
-    flagged = _flag_known(_flag_known(tagged_lines(prior, train), orders, "order_id", "has_order"),
+    return judge_lines(tagged_lines(prior, train), orders, products)
+
+
+def judge_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines that carry their source_file with their first problem; other columns stay."""
+    flagged = _flag_known(_flag_known(lines, orders, "order_id", "has_order"),
                           products, "product_id", "has_product")
+    others = [c for c in lines.columns if c not in ("source_file", "issue", *LINE_COLUMNS)]
     any_null = F.lit(False)
     for c in LINE_COLUMNS:
         any_null = any_null | F.col(c).isNull()
@@ -132,7 +138,7 @@ def classify_lines(prior: DataFrame, train: DataFrame, orders: DataFrame,
              .when(~F.col("has_product"), "no_product")
              .when(~F.col("reordered").isin(0, 1), "bad_flag")
              .when(F.col("add_to_cart_order") < 1, "bad_position"))
-    return flagged.select("source_file", *LINE_COLUMNS, issue.alias("issue"))
+    return flagged.select("source_file", *LINE_COLUMNS, *others, issue.alias("issue"))
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:

@@ -283,6 +283,13 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                        t.orders, t.products)
 
 
+def suggest_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A likely department for each product that has none or an unknown one."""
+    from cartlake.operators.suggestions import suggest_departments
+    t = read_tables(spark, data_dir)
+    return suggest_departments(t.products, t.departments)
+
+
 def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly repeated lines collapsed, with their number of copies."""
     return quality.dedupe_lines(read_tables(spark, data_dir).lines)
