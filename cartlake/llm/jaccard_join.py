@@ -1,7 +1,8 @@
 """Join documents whose sets of five-word shingles have a Jaccard index of at least 0.8.
 
-Documents that share a signature (see ``shingle_sets``) are candidates.  A group of candidates
-never emits all of its pairs.  First every document is compared with one earlier document, the
+Exact copies are linked by a hash of their text, and only the first of them is compared with other
+documents.  Documents that share a signature (see ``shingle_sets``) are candidates.  A group of
+candidates never emits all of its pairs.  First every document is compared with one earlier document, the
 one with which it shares the most signatures, and the links found are joined into components.
 Only groups that still hold several components go on: their documents are compared across
 components, and pairs whose sketches differ too much are dropped inside the join.  What is left
@@ -24,7 +25,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from cartlake.llm.components import components
 from cartlake.llm.shingle_sets import bands, shingle_sets, signatures, sketch
-from cartlake.llm.tables import small_side, stored
+from cartlake.llm.tables import WORD, small_side, stored
 from cartlake.session import checkpoint_root
 
 LONGS = ArrayType(LongType())
@@ -140,11 +141,34 @@ def shared_signatures(docs: DataFrame) -> DataFrame:
             .select("signature", "id", F.coalesce("head", "low").alias("first")))
 
 
+def exact_copies(docs: DataFrame) -> DataFrame:
+    """(a, b) for every document b whose text an earlier document has; a is the first with it.
+
+    Texts without words and ids with several texts are left out.
+    """
+    text = F.md5("text")
+    single = (docs.where(F.col("text").rlike(WORD)).groupBy("id")
+              .agg(F.min(text).alias("text"), F.max(text).alias("other"))
+              .where("text = other").select("id", "text"))
+    first = single.groupBy("text").agg(F.min("id").alias("a"), F.max("id").alias("last"))
+    return (single.join(first.where("a < last"), "text").where("a < id")
+            .select("a", F.col("id").alias("b")))
+
+
+def _without_copies(shared: DataFrame, copies: DataFrame) -> DataFrame:
+    """The rows of first copies, with the first copy of ``first`` in its place."""
+    copies = small_side(copies)
+    return (shared.join(copies, F.col("id") == F.col("b"), "left_anti")
+            .join(copies, F.col("first") == F.col("b"), "left")
+            .select("signature", "id", F.coalesce("a", "first").alias("first")))
+
+
 def similar_components(docs: DataFrame) -> DataFrame:
     """(id, component_id) of every document that links with another, from ``doc_id, text``."""
     docs = docs.select(F.col("doc_id").alias("id"), "text").where("text is not null")
     checkpoint_root(docs.sparkSession)
-    shared = stored(shared_signatures(docs))
+    copies = stored(exact_copies(docs))
+    shared = stored(_without_copies(shared_signatures(docs), copies))
 
     sketched = stored(_chosen(docs, shared.select("id")).withColumn("s", _sketches("text"))
                       .select("id", "s.*"))
@@ -160,12 +184,12 @@ def similar_components(docs: DataFrame) -> DataFrame:
     for _ in range(ROUNDS):
         links = stored(links.unionByName(
             _verified(_between_components(shared, links, sketched), docs)))
-    left = _mixed(shared, links).join(sketched, "id")
+    left = stored(_one_of_each_group(_mixed(shared, links))).join(sketched, "id")
     across = (left.alias("x").join(left.alias("y"), (
         F.col("x.signature") == F.col("y.signature")) & (F.col("x.id") < F.col("y.id"))
         & (F.col("x.component_id") != F.col("y.component_id")) & _may_be_similar("x", "y"))
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    return components(stored(links.unionByName(_verified(across, docs))))
+    return components(stored(links.unionByName(_verified(across, docs)).unionByName(copies)))
 
 
 def _mixed(shared: DataFrame, links: DataFrame) -> DataFrame:
@@ -181,6 +205,19 @@ def _mixed(shared: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(ends, "signature").distinct()
 
 
+def _one_of_each_group(placed: DataFrame) -> DataFrame:
+    """The rows of one signature for each set of documents that share any.
+
+    Texts with a common passage share many signatures; their pairs are compared once.
+    """
+    group = (placed.groupBy("signature")
+             .agg(F.bit_xor(F.xxhash64("id")).alias("x"),
+                  F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y")))
+    chosen = group.groupBy("x", "y").agg(F.min("signature").alias("signature"))
+    return placed.join(chosen.select("signature"), "signature", "left_semi").select(
+        "signature", "id", "component_id")
+
+
 def _between_components(shared: DataFrame, links: DataFrame, sketched: DataFrame) -> DataFrame:
     """Pairs (a, b) from different components: for each document and component the likeliest.
 

@@ -265,3 +265,20 @@ def test_packed_ids_are_those_of_the_library():
                  "it's  two\n\n lines "):
         expected = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(words.encode(text), dtype=np.uint32).tolist() == expected
+
+
+def test_exact_copies_join_the_components_of_their_first_copy(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near = " ".join(words), " ".join([*words, "end"])
+    other = " ".join(f"v{i}" for i in range(30))
+    rows = [(9, text), (4, text), (7, text), (5, near), (6, near), (1, other), (8, " \n"),
+            (10, " \n"), (11, ""), (12, ""), (13, None), (14, None),
+            # An id with two texts links by either of them.
+            (3, text), (3, other), (2, "one two"), (15, "one two"), (16, "One  two")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    plain = docs.selectExpr("doc_id as id", "text")
+    assert {tuple(r) for r in jaccard_join.exact_copies(plain).collect()} == {
+        (4, 7), (4, 9), (5, 6), (2, 15)}
+    found = {(r.doc_id, r.component_id) for r in jaccard_join.with_components(docs).collect()}
+    assert found == {(i, 1) for i in (1, 3, 4, 5, 6, 7, 9)} | {(i, 2) for i in (2, 15, 16)} | {
+        (i, i) for i in (8, 10, 11, 12, 13, 14)}
