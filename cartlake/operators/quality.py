@@ -7,7 +7,7 @@ find and classify them; none of them drops or repairs a row silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions import fold_name
@@ -156,11 +156,19 @@ def orphan_lines_report(prior: DataFrame, train: DataFrame, orders: DataFrame,
 
 
 def repeated_order_products(lines: DataFrame) -> DataFrame:
-    return (lines.groupBy("order_id", "product_id")
+    """Products on two or more lines of one order.
+
+    Each line is shuffled once.  The distinct counts, which take a copy of
+    their rows for each counted column, then see repeated lines only.
+    """
+    key = ["order_id", "product_id"]
+    repeated = (lines.select(*key, "add_to_cart_order", "reordered")
+                .withColumn("lines", F.count("*").over(Window.partitionBy(*key)))
+                .where(F.col("lines") >= 2))
+    return (repeated.groupBy(*key)
             .agg(F.count("*").alias("lines"),
                  F.count_distinct("add_to_cart_order").alias("positions"),
-                 F.count_distinct("reordered").alias("reorder_values"))
-            .where(F.col("lines") >= 2))
+                 F.count_distinct("reordered").alias("reorder_values")))
 
 
 def product_dimension_issues(products: DataFrame, aisles: DataFrame,

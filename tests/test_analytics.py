@@ -58,6 +58,13 @@ def test_matches_sql(spark, request, folder, query, sql):
     compare_with_sql(query(spark, data_dir), sql, data_dir, tol=1e-9)
 
 
+def test_repeated_products_are_found_before_distinct_counts(spark, sf001):
+    """Only repeated lines are copied for the distinct counts (Expand reads from the Window)."""
+    plan = (queries.repeated_order_products(spark, sf001)
+            ._jdf.queryExecution().optimizedPlan().toString())
+    assert 0 <= plan.find("Expand") < plan.find("Window")
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_cart_sequence_positions(spark, request, folder):
     """Positions run 1..n per order and follow (add_to_cart_order, product_id)."""
