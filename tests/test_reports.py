@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake import queries
-from cartlake.operators import dashboard
+from cartlake.operators import dashboard, star
+from cartlake.operators.reports import user_orders
 from cartlake.plans import reports as report_plans
 from cartlake.plans.lake import load_warehouse, table_sources
 from cartlake.plans.warehouse import scratch_warehouse
@@ -85,3 +87,13 @@ def test_stored_reports_have_the_rows_of_the_queries(spark, tiny):
     expected = plain_reports(tiny)
     assert counts == {"rpt_order_product": len(expected["orders"]),
                       "rpt_reordered_percentage": len(expected["percent"])}
+
+
+@pytest.mark.parametrize("pairs", [user_orders])
+def test_repeats_are_removed_in_tasks_of_bounded_size(spark, monkeypatch, pairs):
+    monkeypatch.setattr(star, "LINES_PER_TASK", 100)
+    lines = spark.range(2000).selectExpr("id % 500 AS order_id", "id % 1000 AS product_id")
+    orders = spark.range(500).selectExpr("id AS order_id", "id % 7 AS user_id")
+    tasks = pairs(lines, orders).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 1000
+    assert len(tasks) > 10
