@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions import percent
-from cartlake.operators.star import known_order_pairs, product_labels
+from cartlake.operators.star import by_order, known_order_pairs, product_labels
 
 LINES = "(SELECT * FROM order_products_prior UNION ALL SELECT * FROM order_products_train)"
 
@@ -65,11 +65,12 @@ def star_counts(lines: DataFrame, orders: DataFrame, products: DataFrame, aisles
     """
     keys = {"department": ["department_id", "department"], "aisle": ["aisle_id", "aisle"]}[level]
     dims = product_labels(products, aisles, departments).select("product_id", *keys).distinct()
-    return (known_order_pairs(lines, orders)
-            .join(dims, "product_id")
+    labelled = known_order_pairs(lines, orders).join(dims, "product_id").select("order_id", *keys)
+    return (by_order(labelled, lines)
+            .groupBy("order_id", *keys).agg(F.count("*").alias("products"))
             .groupBy(*keys)
-            .agg(F.count_distinct("order_id").alias("num_orders"),
-                 F.count("*").alias("num_order_products")))
+            .agg(F.count("*").alias("num_orders"),
+                 F.sum("products").alias("num_order_products")))
 
 
 def top_products(reordered_percentage: DataFrame, k: int = 10) -> DataFrame:

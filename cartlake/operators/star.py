@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 LINES_PER_TASK = 1_000_000
 
 
-def by_order(lines: DataFrame) -> DataFrame:
-    """The lines dealt out by order, about ``LINES_PER_TASK`` or fewer to a task.
+def by_order(rows: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """The rows dealt out by order, about ``LINES_PER_TASK`` or fewer to a task.
+
+    ``lines`` are counted instead of rows that were derived from them.
 
     Adaptive execution sizes tasks by compressed bytes.  Lines compress so well
     that removing their repeats would then take gigabytes of memory in one task.
     """
-    least = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lines.repartition(max(least, lines.count() // LINES_PER_TASK + 1), "order_id")
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = (rows if lines is None else lines).count()
+    return rows.repartition(max(least, count // LINES_PER_TASK + 1), "order_id")
 
 
 def order_attrs(orders: DataFrame, *cols: str) -> DataFrame:
@@ -72,5 +75,5 @@ def order_product_pairs(lines: DataFrame) -> DataFrame:
 
 def known_order_pairs(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct (order_id, product_id) of lines whose order exists in basket_orders."""
-    return order_product_pairs(lines).join(
+    return order_product_pairs(by_order(lines.select("order_id", "product_id"))).join(
         orders.select("order_id").distinct(), "order_id", "left_semi")

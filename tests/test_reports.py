@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartlake import queries
 from cartlake.operators import dashboard, star
 from cartlake.operators.reports import user_orders
+from cartlake.operators.star import known_order_pairs
 from cartlake.plans import reports as report_plans
 from cartlake.plans.lake import load_warehouse, table_sources
 from cartlake.plans.warehouse import scratch_warehouse
@@ -89,7 +90,7 @@ def test_stored_reports_have_the_rows_of_the_queries(spark, tiny):
                       "rpt_reordered_percentage": len(expected["percent"])}
 
 
-@pytest.mark.parametrize("pairs", [user_orders])
+@pytest.mark.parametrize("pairs", [user_orders, known_order_pairs])
 def test_repeats_are_removed_in_tasks_of_bounded_size(spark, monkeypatch, pairs):
     monkeypatch.setattr(star, "LINES_PER_TASK", 100)
     lines = spark.range(2000).selectExpr("id % 500 AS order_id", "id % 1000 AS product_id")
