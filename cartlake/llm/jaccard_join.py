@@ -33,6 +33,8 @@ LONGS = ArrayType(LongType())
 ROUNDS = 2
 # Signatures that a task groups at a time.
 GROUPED_SIGNATURES = 1 << 21
+# Rows of these groups that a task passes on at a time.
+ROWS_SENT = 1 << 16
 SKETCHES = (StructType().add("n", IntegerType()).add("band", IntegerType())
             .add("sketches", ArrayType(LONGS)))
 
@@ -94,21 +96,29 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .where(100 * common >= 80 * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
-def _grouped(ids: list[int], found: list[np.ndarray]) -> pd.DataFrame:
+def _grouped(ids: list[int], found: list[np.ndarray]) -> Iterator[pd.DataFrame]:
     """One row (signature, id) for each signature of these documents, of their smallest id.
 
-    The documents of a signature that several of them have follow with that id as ``head``.
+    The documents of a signature that several of them have follow with that id as ``head``.  The
+    rows come in small parts, so that no task holds them several times over.
     """
-    sizes = [len(f) for f in found]
-    rows = pd.DataFrame({"signature": np.concatenate(found), "id": np.repeat(ids, sizes)})
-    rows = rows.sort_values(["signature", "id"], ignore_index=True)
-    signature, own = rows["signature"].to_numpy(), rows["id"].to_numpy()
+    own = np.repeat(np.array(ids, dtype=np.int64), [len(f) for f in found])
+    signature = np.concatenate(found)
+    order = np.lexsort((own, signature))
+    signature, own = signature[order], own[order]
+    del order
     starts = np.flatnonzero(np.diff(signature, prepend=~signature[:1]))
     counts = np.diff(starts, append=len(signature))
-    heads = pd.Series(np.repeat(own[starts], counts), dtype="Int64")
-    several = np.repeat(counts > 1, counts)
-    return pd.concat([rows.iloc[starts].assign(head=pd.Series(pd.NA, rows.index, "Int64")),
-                      rows[several].assign(head=heads[several])])
+    for first in range(0, len(starts), ROWS_SENT):
+        at = starts[first: first + ROWS_SENT]
+        yield pd.DataFrame({"signature": signature[at], "id": own[at],
+                            "head": pd.array([pd.NA] * len(at), dtype="Int64")})
+    several = np.flatnonzero(np.repeat(counts > 1, counts))
+    heads = np.repeat(own[starts[counts > 1]], counts[counts > 1])
+    for first in range(0, len(several), ROWS_SENT):
+        at = several[first: first + ROWS_SENT]
+        yield pd.DataFrame({"signature": signature[at], "id": own[at],
+                            "head": pd.array(heads[first: first + ROWS_SENT], dtype="Int64")})
 
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,10 +129,10 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found.append(signatures(members))
             size += len(found[-1])
             if size >= GROUPED_SIGNATURES:
-                yield _grouped(ids, found)
+                yield from _grouped(ids, found)
                 ids, found, size = [], [], 0
     if size:
-        yield _grouped(ids, found)
+        yield from _grouped(ids, found)
 
 
 def shared_signatures(docs: DataFrame) -> DataFrame:

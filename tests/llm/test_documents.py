@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -282,3 +283,15 @@ def test_exact_copies_join_the_components_of_their_first_copy(spark):
     found = {(r.doc_id, r.component_id) for r in jaccard_join.with_components(docs).collect()}
     assert found == {(i, 1) for i in (1, 3, 4, 5, 6, 7, 9)} | {(i, 2) for i in (2, 15, 16)} | {
         (i, i) for i in (8, 10, 11, 12, 13, 14)}
+
+
+def test_signature_groups_come_in_small_parts(monkeypatch):
+    """Ten documents share 50 signatures and have 20 each of their own."""
+    monkeypatch.setattr(jaccard_join, "ROWS_SENT", 64)
+    found = [np.concatenate([np.arange(50), 1000 * d + np.arange(20)]) for d in range(1, 11)]
+    parts = list(jaccard_join._grouped(list(range(1, 11)), found))
+    assert max(map(len, parts)) <= 64
+    rows = pd.concat(parts)
+    assert len(rows) == 250 + 500
+    assert rows["head"].isna().sum() == 250
+    assert set(rows["head"].dropna()) == {1}
