@@ -5,10 +5,12 @@ from __future__ import annotations
 import io
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from cartlake.plans.lake import land_raw, raw_path
 from cartlake.schemas import EXPORTS, ORDER_LINES, ORDERS, PRODUCTS
+from cartlake.sources import archive
 from cartlake.sources.archive import read_archive_rows, read_archive_table
 from cartlake.sources.csv_files import read_csv_table
 
@@ -160,3 +162,24 @@ def test_csv_folder_by_uri_and_bad_numbers(spark, tmp_path):
             read_csv_table(spark, folder.as_uri(), ORDER_LINES).collect()
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_rows_of_one_member_are_dealt_to_several_tasks(tmp_path, monkeypatch):
+    """Parts follow the rows' order, and each packed batch knows its first line."""
+    monkeypatch.setattr(archive, "PART_BYTES", 10_000)
+    text = io.BytesIO()
+    with zipfile.ZipFile(text, "w") as inner:
+        inner.writestr("t.csv", "a,b\n" + "".join(f"{i},x\n" for i in range(10_000)))
+    with zipfile.ZipFile(tmp_path / "all.zip", "w") as outer:
+        outer.writestr("t.csv.zip", text.getvalue())
+    member = pa.RecordBatch.from_pydict({"path": [f"file:{tmp_path}/all.zip"], "stem": ["t"],
+                                         "member": ["t.csv.zip"]})
+    sized = next(archive._parts([member]))
+    assert sized["parts"].to_pylist() == [7]
+    placed = pa.RecordBatch.from_arrays([*sized.columns, pa.array([5])],
+                                        names=[*sized.schema.names, "before"])
+    packed = list(archive._pack(None, 4_096)([placed]))
+    parts = [b["part"][0].as_py() for b in packed]
+    assert parts == sorted(parts) and set(parts) == set(range(5, 12))
+    rows = [r for b in archive._unpack(archive._as_fields)(packed) for r in b.to_pylist()]
+    assert rows == [{"source": "t", "line": i + 1, "fields": [str(i), "x"]} for i in range(10_000)]
