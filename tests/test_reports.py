@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartlake import queries
 from cartlake.operators import dashboard, star
 from cartlake.operators.reports import user_orders
-from cartlake.operators.star import known_order_pairs
+from cartlake.operators.star import known_order_pairs, order_attrs, order_product_pairs
 from cartlake.plans import reports as report_plans
 from cartlake.plans.lake import load_warehouse, table_sources
 from cartlake.plans.warehouse import scratch_warehouse
@@ -98,3 +98,15 @@ def test_repeats_are_removed_in_tasks_of_bounded_size(spark, monkeypatch, pairs)
     tasks = pairs(lines, orders).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in tasks) == 1000
     assert len(tasks) > 10
+
+
+def test_repeats_are_removed_after_rows_are_dealt_by_order(spark):
+    """No task gathers the rows of a large file, and the join needs no shuffle of its own."""
+    lines = spark.range(20).selectExpr("id % 5 AS order_id", "id AS product_id")
+    orders = spark.range(5).selectExpr("id AS order_id", "id % 2 AS user_id")
+    for rows in (order_attrs(orders, "user_id"), order_product_pairs(lines)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" in plan and "Aggregate" not in plan.rsplit("Exchange", 1)[1]
+    joined = user_orders(lines, orders)
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 2
+    assert joined.count() == 20
