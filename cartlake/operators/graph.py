@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and its neighbours until no label changes.
     """
     checkpoint_root(edges.sparkSession)
-    links = _both_directions(edges).select("src", "dst").cache()
+    links = _both_directions(edges.checkpoint()).select("src", "dst").cache()
     labels = links.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
     labels = labels.checkpoint()
     rounds = 0
@@ -73,7 +73,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    directed = _both_directions(edges)
+    # Edges are read several times; finding them again each time would cost more than all rounds.
+    directed = _both_directions(edges.checkpoint())
     out_weight = directed.groupBy("src").agg(F.sum("n").alias("w"))
     transitions = (directed.join(out_weight, "src")
                    .select("src", "dst", (F.col("n") / F.col("w")).alias("p"))
