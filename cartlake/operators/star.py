@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LINES_PER_TASK = 1_000_000
+COMPARED_ROWS_PER_TASK = 500_000
 
 
 def by_order(rows: DataFrame, lines: DataFrame | None = None) -> DataFrame:
@@ -26,6 +27,15 @@ def by_order(rows: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     return rows.repartition(max(least, count // LINES_PER_TASK + 1), "order_id")
 
 
+def together(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows dealt out by keys, so that each task compares a bounded number of them.
+
+    Grouping them by these keys then needs no counts before the shuffle.  Where hardly any rows that
+    are read together share a key, such counts would save nothing and hold whole files in memory.
+    """
+    return rows.repartition(rows.count() // COMPARED_ROWS_PER_TASK + 1, *keys)
+
+
 def order_attrs(orders: DataFrame, *cols: str, lines: DataFrame | None = None) -> DataFrame:
     """Distinct (order_id, cols...) rows: what basket_orders says about each order.
 

@@ -8,17 +8,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.star import together
+
 
 def surplus(a: DataFrame, b: DataFrame) -> DataFrame:
     """Every distinct row that one copy holds more often: its columns, ``copy`` and ``surplus``.
 
-    Columns are matched by name.  Nulls equal only nulls, and text is compared exactly.  Rows are
-    counted in each task before the shuffle, so a row repeated many times burdens no single task.
+    Columns are matched by name.  Nulls equal only nulls, and text is compared exactly.  Equal rows
+    meet in one task, which keeps a single count for them.
     """
     both = (a.withColumn("_sign", F.lit(1).cast("long"))
             .unionByName(b.withColumn("_sign", F.lit(-1).cast("long"))))
     more = F.col("_more")
-    return (both.groupBy(*a.columns).agg(F.sum("_sign").alias("_more")).where(more != 0)
+    return (together(both, *a.columns).groupBy(*a.columns)
+            .agg(F.sum("_sign").alias("_more")).where(more != 0)
             .select(*a.columns, F.when(more > 0, "a").otherwise("b").alias("copy"),
                     F.abs(more).alias("surplus")))
 
