@@ -110,9 +110,45 @@ def _resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield repeated_parts(pd.concat(parts))
 
 
+def may_share(rows: pd.DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
+              sections: int = 8) -> np.ndarray:
+    """True for contexts that can hold a window of another context of their anchor.
+
+    Equal windows have their anchor at the same place.  Windows whose places lie in one section
+    of the possible ones have all bytes around the anchor in common, but for the section's width.
+    A context whose bytes there equal those of no other context, in any section, shares nothing.
+    """
+    sizes = rows["bytes"].str.len().to_numpy()
+    stop = np.cumsum(sizes)
+    begin = stop - sizes
+    data = np.frombuffer(b"".join(rows["bytes"]), dtype=np.uint8)
+    running = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(data * powers(WORD_BASE, len(data)), dtype=np.uint64, out=running[1:])
+    back = powers(WORD_INVERSE, len(data) + 1)
+    runs = mix((running[anchor:] - running[:-anchor]) * back[: len(data) - anchor + 1])
+    key = rows["key"].to_numpy()
+    found = np.flatnonzero(runs.view(np.int64) == np.repeat(key, sizes)[: len(runs)])
+    # The first run with the anchor's hash is the anchor.
+    at = found[np.searchsorted(found, begin)]
+    shared = np.zeros(len(rows), dtype=bool)
+    edges = np.linspace(0, length - anchor + 1, sections + 1).astype(np.int64)
+    for least, most in zip(edges[:-1], edges[1:] - 1):
+        # Windows that start ``least`` to ``most`` bytes before the anchor.
+        left, right = at - least, at - most + length
+        inside = np.flatnonzero((left >= begin) & (right <= stop))
+        left, right = left[inside], right[inside]
+        common = pd.DataFrame({"key": key[inside],
+                               "hash": (running[right] - running[left]) * back[left]})
+        shared[inside[common.duplicated(keep=False).to_numpy()]] = True
+    return shared
+
+
 def repeated_parts(rows: pd.DataFrame, length: int = LENGTH) -> pd.DataFrame:
     """(doc_id, start, stop) of windows of contexts that an earlier context holds as well."""
-    rows = rows.sort_values(["doc_id", "start"], kind="stable")
+    rows = rows[may_share(rows, length)].sort_values(["doc_id", "start"], kind="stable")
+    if rows.empty:
+        return pd.DataFrame({"doc_id": rows["doc_id"], "start": rows["start"],
+                             "stop": rows["start"]})
     sizes = rows["bytes"].str.len().to_numpy() + 1
     ends = np.cumsum(sizes)
     text = np.frombuffer(b"".join(x + bytes([END]) for x in rows["bytes"]), dtype=np.uint8)

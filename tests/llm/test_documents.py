@@ -109,6 +109,25 @@ def test_removed_bytes_are_those_of_earlier_windows(docs, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_contexts_that_share_only_their_anchor_are_not_sorted():
+    rng = np.random.default_rng(5)
+    shared = bytes(rng.integers(97, 123, 140, dtype=np.uint8)).decode()
+    rest = [bytes(rng.integers(97, 123, 150, dtype=np.uint8)).decode() for _ in range(4)]
+
+    def kept(middle: str) -> list[bool]:
+        texts = [rest[0] + middle + rest[1], rest[2] + middle + rest[3]]
+        rows = pd.concat(substring_dedup._context_rows([pd.DataFrame({"doc_id": [1, 2],
+                                                                      "text": texts})]))
+        rows = rows[rows.groupby("key")["body"].transform("nunique") > 1].assign(
+            bytes=lambda r: [texts[d - 1].encode()[a:b]
+                             for d, a, b in zip(r["doc_id"], r["start"], r["stop"])])
+        return substring_dedup.may_share(rows).tolist() if len(rows) else []
+
+    assert any(kept(shared))
+    short = [kept(shared[i:i + 70]) for i in range(70)]
+    assert any(short) and not any(map(any, short))
+
+
 def test_measures_equal_plain_counts(docs, empty):
     texts = corpus()
     for row in quality_rules.apply_rules(docs).collect():
