@@ -28,6 +28,20 @@ def replace_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn("_result", value).drop(*clash).withColumnRenamed("_result", name)
 
 
+TEXT_BATCH_BYTES = 2 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Pass rows to Python about ``TEXT_BATCH_BYTES`` at a time, unless the session names a size.
+
+    By default a batch holds up to 64 MB.  Python and the executor keep several copies of it, and
+    most of the memory that these took stays with their processes.
+    """
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(size, None) is None:
+        spark.conf.set(size, str(TEXT_BATCH_BYTES))
+
+
 # Up to this many values a table is sent to all tasks; a larger one is joined by a shuffle.
 BROADCAST_VALUES = 2_000_000
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm import (jaccard_join, packing, quality_classifier, secret_scan,
                           source_mixing)
-from cartlake.llm.tables import is_held_out, read, small_side
+from cartlake.llm.tables import is_held_out, read, small_batches, small_side
 from cartlake.session import run_folder
 
 MIN_QUALITY = 0.3
@@ -25,6 +25,7 @@ MIN_QUALITY = 0.3
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier does not reject; it learns from this corpus's labels."""
+    small_batches(spark)
     labels = read(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
     scored = quality_classifier.score(docs, quality_classifier.fit(docs, labels), "_score")
     return scored.where(F.col("_score") >= MIN_QUALITY).drop("_score")
@@ -32,6 +33,7 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of similar documents."""
+    small_batches(spark)
     others = (jaccard_join.similar_components(docs).where("id <> component_id")
               .select(F.col("id").alias("doc_id")).checkpoint())
     return docs.join(small_side(others), "doc_id", "left_anti").select(docs.columns)
@@ -39,6 +41,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with a mark in place of every credential."""
+    small_batches(spark)
     masked = secret_scan.redact(secret_scan.scan(docs))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.when(F.size("secrets") > 0, F.char_length("text"))
@@ -55,6 +58,7 @@ def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of documents with their token ids and their place in a training sequence."""
+    small_batches(spark)
     return packing.pack(docs, packing.default_ranks_file())
 
 

@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cartlake.llm import (jaccard_join, language_id, packing, quality_classifier, quality_rules,
                           secret_scan, source_mixing, substring_dedup, token_counts)
 
@@ -314,3 +315,15 @@ def test_signature_groups_come_in_small_parts(monkeypatch):
     assert len(rows) == 250 + 500
     assert rows["head"].isna().sum() == 250
     assert set(rows["head"].dropna()) == {1}
+
+
+def test_stages_pass_texts_to_python_in_small_batches(spark, docs, tmp_path):
+    session = spark.newSession()
+    table = session.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 1000).alias("text"))
+    corpus_pipeline.secrets(session, table, str(tmp_path))
+
+    @F.pandas_udf("long")
+    def rows_together(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(texts)] * len(texts))
+
+    assert table.coalesce(1).select(F.max(rows_together("text"))).first()[0] < 1000
