@@ -15,7 +15,8 @@ from cartlake.operators.reports import user_orders
 from cartlake.operators.star import known_order_pairs, order_attrs, order_product_pairs
 from cartlake.plans import reports as report_plans
 from cartlake.plans.lake import load_warehouse, table_sources
-from cartlake.plans.warehouse import scratch_warehouse
+from cartlake.plans.warehouse import arranged_fact, scratch_warehouse
+from cartlake.schemas import FACT_ORDER_PRODUCT_RANGE
 from cartlake.sources.tables import TABLES, table_path
 from tests.conftest import assert_same_rows, compare_with_sql
 
@@ -110,3 +111,12 @@ def test_repeats_are_removed_after_rows_are_dealt_by_order(spark):
     joined = user_orders(lines, orders)
     assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 2
     assert joined.count() == 20
+
+
+def test_many_rows_are_counted_and_stored_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(star, "LINES_PER_TASK", 100)
+    rows = spark.range(3000).select(F.col("id").alias("order_id"), (F.col("id") % 7).alias("product_id"),
+                                    F.lit(1).alias("add_to_cart_order"), F.lit(0).alias("reordered"))
+    stored = arranged_fact("fact_order_product", rows, FACT_ORDER_PRODUCT_RANGE)
+    sizes = stored.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert sizes[0] < 300 and sizes[1] == 3000
