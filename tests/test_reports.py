@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 
 from cartlake import queries
 from cartlake.operators import dashboard, star
-from cartlake.operators.reports import user_orders
+from cartlake.operators.reports import rpt_order_product, user_orders
 from cartlake.operators.star import known_order_pairs, order_attrs, order_product_pairs
 from cartlake.plans import reports as report_plans
 from cartlake.plans.lake import load_warehouse, table_sources
 from cartlake.plans.warehouse import arranged_fact, scratch_warehouse
 from cartlake.schemas import FACT_ORDER_PRODUCT_RANGE
-from cartlake.sources.tables import TABLES, table_path
+from cartlake.sources.tables import TABLES, read_tables, table_path
 from tests.conftest import assert_same_rows, compare_with_sql
 
 CASES = [
@@ -120,3 +121,11 @@ def test_many_rows_are_counted_and_stored_in_tasks_of_bounded_size(spark, monkey
     stored = arranged_fact("fact_order_product", rows, FACT_ORDER_PRODUCT_RANGE)
     sizes = stored.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
     assert sizes[0] < 300 and sizes[1] == 3000
+
+
+def test_many_orders_are_counted_in_tasks_of_bounded_size(spark, monkeypatch, tiny):
+    monkeypatch.setattr(star, "LINES_PER_TASK", 100)
+    t = read_tables(spark, tiny)
+    lines = t.lines.count()
+    plan = rpt_order_product(t.lines, t.orders, t.products, t.aisles, t.departments)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(rf"\[product_id#\d+L?, user_id#\d+L?\], {lines // 100 + 1}\b", plan)
